@@ -16,18 +16,10 @@ DEC = re.compile(r"^[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?$")
 ISO = re.compile(r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d{1,9})?(Z|[+-]\d{2}:\d{2})$")
 
 
-def _reject_dupes(pairs):
-    keys = [k for k, _ in pairs]
-    if len(keys) != len(set(keys)):
-        raise ValueError("duplicate key")
-    return dict(pairs)
-
-
 def decode(text: str):
     """Tick dict of a good frame, or None."""
     try:
-        obj = json.loads(text, object_pairs_hook=_reject_dupes,
-                         parse_constant=lambda c: (_ for _ in ()).throw(ValueError(c)))
+        obj = json.loads(text, parse_constant=lambda c: (_ for _ in ()).throw(ValueError(c)))
     except (ValueError, RecursionError):
         return None
     if not isinstance(obj, dict) or obj.get("type") != "ticker" or "time" not in obj:

@@ -22,6 +22,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ticktape.config import DECIMAL_FIELDS, INTEGER_FIELDS, STRING_FIELDS, TICK_COLUMNS
 
@@ -34,6 +35,11 @@ ISO_INSTANT = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d{1,9})?(Z|[+-]\d{2}:
 
 ALLOWED_KEYS = ["type"] + TICK_COLUMNS
 
+# Every known key read as VARIANT, which keeps its JSON type, and as text: the
+# content of a JSON string, or the JSON text of any other value.
+FIELDS_AS_VARIANT = T.StructType([T.StructField(n, T.VariantType()) for n in ALLOWED_KEYS])
+FIELDS_AS_TEXT = T.StructType([T.StructField(n, T.StringType()) for n in ALLOWED_KEYS])
+
 _NUMERIC_VARIANT = r"^(BIGINT|INT|SMALLINT|TINYINT|DOUBLE|FLOAT|DECIMAL\(\d+,\d+\))$"
 
 
@@ -47,86 +53,77 @@ def variant_kind(x: Column) -> Column:
     return F.schema_of_variant(x)
 
 
-def is_object(v: Column) -> Column:
-    return variant_kind(v).startswith("OBJECT")
+def is_object(kind: Column) -> Column:
+    """True for the kind of a JSON object."""
+    return kind.startswith("OBJECT")
 
 
 def object_keys(v: Column) -> Column:
     return F.map_keys(F.try_variant_get(v, "$", "map<string,variant>"))
 
 
-def string_value(x: Column) -> Column:
+def string_value(text: Column, kind: Column) -> Column:
     """The text of a JSON string; NULL for any other JSON type."""
-    return F.when(variant_kind(x) == "STRING", F.try_variant_get(x, "$", "string"))
+    return F.when(kind == "STRING", text)
 
 
-def integer_value(x: Column) -> Column:
+def integer_value(text: Column, kind: Column) -> Column:
     """A JSON integer that fits a signed long; NULL for fractions, strings, overflow."""
-    return F.when(variant_kind(x) == "BIGINT", F.try_variant_get(x, "$", "bigint"))
+    return F.when(kind == "BIGINT", text.try_cast("long"))
+
 
+def decimal_double(text: Column, kind: Column) -> Column:
+    """A decimal number, bare or quoted, as double; NULL when it does not convert.
 
-def decimal_value(x: Column) -> Column:
-    """A finite decimal, bare or quoted; NULL when it does not convert."""
-    kind = variant_kind(x)
-    text = F.try_variant_get(x, "$", "string")
-    as_double = (
-        F.when(kind.rlike(_NUMERIC_VARIANT), F.try_variant_get(x, "$", "double"))
-        .when((kind == "STRING") & text.rlike(DECIMAL_TEXT), text.try_cast("double"))
+    Overflow gives infinity; ``finite`` removes it.
+    """
+    return F.when(
+        kind.rlike(_NUMERIC_VARIANT) | ((kind == "STRING") & text.rlike(DECIMAL_TEXT)), text.try_cast("double")
     )
-    finite = ~F.isnan(as_double) & (F.abs(as_double) != F.lit(float("inf")))
-    return F.when(finite, as_double)
 
 
-def instant_value(x: Column) -> Column:
+def finite(d: Column) -> Column:
+    """The value when finite, else NULL."""
+    return F.when(~F.isnan(d) & (F.abs(d) != F.lit(float("inf"))), d)
+
+
+def instant_value(text: Column, kind: Column) -> Column:
     """An ISO-8601 instant in UTC, truncated to the second; NULL otherwise."""
-    text = string_value(x)
-    ts = F.when(text.rlike(ISO_INSTANT), text.try_cast("timestamp"))
+    ts = F.when((kind == "STRING") & text.rlike(ISO_INSTANT), text.try_cast("timestamp"))
     us = F.unix_micros(ts)
     return F.timestamp_micros(us - F.pmod(us, F.lit(1_000_000)))
 
 
-def tick_fields(v: Column) -> dict[str, Column]:
-    """Converted value of each tick field, NULL where absent or unconvertible."""
-    out: dict[str, Column] = {}
-    for name in INTEGER_FIELDS:
-        out[name] = integer_value(field(v, name))
-    for name in DECIMAL_FIELDS:
-        out[name] = decimal_value(field(v, name))
-    out["time"] = instant_value(field(v, "time"))
-    for name in STRING_FIELDS:
-        out[name] = string_value(field(v, name))
-    return out
-
-
-def rejection_reason(v: Column, raw: Column, values: dict[str, Column]) -> Column:
+def rejection_reason(keys: Column, field_kinds: dict[str, Column], type_text: Column,
+                     raw: Column, values: dict[str, Column]) -> Column:
     """Short label of the first rule a frame breaks; NULL for a good frame.
 
-    ``values`` are the converted fields of ``tick_fields``.
+    ``keys`` are the frame's top-level keys (NULL unless it is a JSON object),
+    ``field_kinds`` the JSON type of each allowed key (NULL when absent),
+    ``type_text`` the string value of ``type`` and ``values`` the converted
+    tick fields. A flat CASE over cheap tests keeps the generated code small.
     """
-    keys = object_keys(v)
-    type_field = field(v, "type")
-    present = {name: F.array_contains(keys, name) for name in TICK_COLUMNS}
-    explicit_null = F.lit(False)
-    for name in ALLOWED_KEYS:
-        explicit_null = explicit_null | F.coalesce(F.is_variant_null(field(v, name)), F.lit(False))
+    present = {name: kind.isNotNull() for name, kind in field_kinds.items()}
+    known = sum(present[name].cast("int") for name in ALLOWED_KEYS)
+    explicit_null = F.greatest(*[F.coalesce(k == "VOID", F.lit(False)) for k in field_kinds.values()])
     checks: list[tuple[Column, str]] = [
-        (v.isNull(), "invalid json"),
-        (~is_object(v), "not an object"),
+        (keys.isNull(), "not a json object"),
         (~F.rtrim(raw).endswith("}"), "trailing text"),
-        (type_field.isNull(), "no type"),
-        (F.coalesce(string_value(type_field), F.lit("")) != "ticker", "not a ticker"),
-        (F.size(F.array_except(keys, F.array(*[F.lit(k) for k in ALLOWED_KEYS]))) > 0, "unknown key"),
+        (~present["type"], "no type"),
+        (F.coalesce(type_text, F.lit("")) != "ticker", "not a ticker"),
+        (F.size(F.array_distinct(keys)) > known, "unknown key"),
         (explicit_null, "null field"),
         (~present["time"], "missing time"),
     ]
     for name in TICK_COLUMNS:
         bad = present[name] & values[name].isNull()
         if name in INTEGER_FIELDS:
-            bad = bad | (present[name] & (values[name] < 0))
+            bad = present[name] & F.coalesce(values[name] < 0, F.lit(True))
         checks.append((bad, f"bad {name}"))
-    reason = F.lit(None).cast("string")
-    for cond, label in reversed(checks):
-        reason = F.when(cond, F.lit(label)).otherwise(reason)
+    cond, label = checks[0]
+    reason = F.when(cond, F.lit(label))
+    for cond, label in checks[1:]:
+        reason = reason.when(cond, F.lit(label))
     return reason
 
 
@@ -145,12 +142,12 @@ def tick_row(values: dict[str, Column]) -> list[Column]:
     return cols
 
 
-def frame_kind(v: Column) -> Column:
+def frame_kind(kind: Column, type_field: Column, type_kind: Column) -> Column:
     """Message type of a frame, or no_type, not_object or not_json."""
-    type_text = string_value(field(v, "type"))
+    type_text = F.when(type_kind == "STRING", F.try_variant_get(type_field, "$", "string"))
     return (
-        F.when(v.isNull(), F.lit("not_json"))
-        .when(~is_object(v), F.lit("not_object"))
+        F.when(kind.isNull(), F.lit("not_json"))
+        .when(~is_object(kind), F.lit("not_object"))
         .when(type_text.isNull(), F.lit("no_type"))
         .otherwise(type_text)
     )

@@ -1,17 +1,33 @@
-"""Turning raw feed frames into typed ticks and rejected frames."""
+"""Turning raw feed frames into typed ticks and rejected frames.
+
+Decoding is a chain of projections: the frame is parsed once into VARIANT,
+then every top-level field is extracted once, then its JSON type is read
+once, then values and the rejection reason are derived from those columns.
+Keeping the stages apart stops Catalyst from inlining each extraction into
+every expression that uses it, which keeps the generated code small enough
+to compile.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ticktape.config import TICK_COLUMNS
+from ticktape.config import DECIMAL_FIELDS, INTEGER_FIELDS, STRING_FIELDS, TICK_COLUMNS
 from ticktape.functions import frames as fx
 from ticktape.functions.time import utc_date
 
 _V = "_frame_variant"
 
 
+def _f(name: str) -> str:
+    return f"_f_{name}"
+
+
+def _k(name: str) -> str:
+    return f"_k_{name}"
+
+
 def with_parsed(frames: DataFrame) -> DataFrame:
     """Adds the frame parsed once as VARIANT; later expressions all read it."""
     return frames.withColumn(_V, F.try_parse_json(F.col("value")))
@@ -23,16 +39,59 @@ def decode_frames(frames: DataFrame) -> DataFrame:
     ``reason`` is NULL for a good frame. Tick columns of a rejected frame are
     whatever converted and carry no meaning. Stateless and row-wise: it adds no
     shuffle and runs the same in batch and streaming plans.
+
+    The text is read by streaming JSON parsers: once for the top-level keys,
+    which is NULL unless the text is one valid JSON object, once into a struct
+    holding each known field as VARIANT, only to learn its JSON type, and once
+    into a struct holding each field's text, from which values are cast. Each later stage packs its results into one struct column, so few
+    columns flow between stages, each stage compiles to its own method, and a
+    struct used more than once is computed once.
     """
-    df = with_parsed(frames)
-    v = F.col(_V)
-    values = fx.tick_fields(v)
     keep = [c for c in frames.columns if c not in TICK_COLUMNS]
-    return df.select(
+    parsed = frames.select(
         *keep,
-        *fx.tick_row(values),
-        fx.rejection_reason(v, F.col("value"), values).alias("reason"),
+        F.struct(
+            F.json_object_keys(F.col("value")).alias("keys"),
+            F.from_json(F.col("value"), fx.FIELDS_AS_VARIANT).alias("fields"),
+            F.from_json(F.col("value"), fx.FIELDS_AS_TEXT).alias("text"),
+        ).alias("_p"),
     )
+    p = F.col("_p")
+    kinds = parsed.select(
+        *keep, "_p",
+        F.struct(*[fx.variant_kind(p["fields"][n]).alias(_k(n)) for n in fx.ALLOWED_KEYS]).alias("_q"),
+    )
+    q = F.col("_q")
+    f = p["text"]
+    raw = {}
+    for n in INTEGER_FIELDS:
+        raw[n] = fx.integer_value(f[n], q[_k(n)])
+    for n in DECIMAL_FIELDS:
+        raw[n] = fx.decimal_double(f[n], q[_k(n)])
+    for n in STRING_FIELDS + ["type"]:
+        raw[n] = fx.string_value(f[n], q[_k(n)])
+    raw["time"] = fx.instant_value(f["time"], q[_k("time")])
+    typed = kinds.select(
+        *keep,
+        F.struct(
+            p["keys"].alias("keys"),
+            *[q[_k(n)].alias(_k(n)) for n in fx.ALLOWED_KEYS],
+            *[raw[n].alias(n) for n in TICK_COLUMNS + ["type"]],
+        ).alias("_t"),
+    )
+    t = F.col("_t")
+    values = {n: t[n] for n in TICK_COLUMNS}
+    for n in DECIMAL_FIELDS:
+        values[n] = fx.finite(t[n])
+    reason = fx.rejection_reason(
+        t["keys"], {n: t[_k(n)] for n in fx.ALLOWED_KEYS}, t["type"], F.col("value"), values,
+    )
+    # Filters on the result (good or rejected) must not be pushed below this
+    # point: substituting the stages into them would copy every extraction
+    # into the filter and compute it twice. A generator is a boundary that
+    # predicate pushdown does not cross, and inlining a one-element array
+    # yields exactly one row per frame.
+    return typed.select(*keep, F.inline(F.array(F.struct(*fx.tick_row(values), reason.alias("reason")))))
 
 
 def good_ticks(decoded: DataFrame, extra: list[str] | None = None) -> DataFrame:
@@ -50,7 +109,26 @@ def with_trade_date(ticks: DataFrame) -> DataFrame:
     return ticks.withColumn("trade_date", utc_date("time"))
 
 
-def frame_kinds(frames: DataFrame) -> DataFrame:
-    """Adds ``kind``: the message type, or no_type, not_object, not_json."""
-    df = with_parsed(frames)
-    return df.withColumn("kind", fx.frame_kind(F.col(_V))).drop(_V)
+def frame_kinds(frames: DataFrame, with_product: bool = False) -> DataFrame:
+    """Adds ``kind``: the message type, or no_type, not_object, not_json.
+
+    With ``with_product`` also adds ``product``: the string ``product_id`` of a
+    JSON object frame, else NULL.
+    """
+    v = F.col(_V)
+    extra = ["product_id"] if with_product else []
+    staged = with_parsed(frames).select(
+        *frames.columns, fx.variant_kind(v).alias("_kind"), fx.field(v, "type").alias("_t"),
+        *[fx.field(v, n).alias(_f(n)) for n in extra],
+    )
+    staged = staged.select(
+        "*", fx.variant_kind(F.col("_t")).alias("_tk"), *[fx.variant_kind(F.col(_f(n))).alias(_k(n)) for n in extra]
+    )
+    product = []
+    if with_product:
+        text = F.try_variant_get(F.col(_f("product_id")), "$", "string")
+        product = [F.when(fx.is_object(F.col("_kind")), fx.string_value(text, F.col(_k("product_id"))))
+                   .alias("product")]
+    return staged.select(
+        *frames.columns, fx.frame_kind(F.col("_kind"), F.col("_t"), F.col("_tk")).alias("kind"), *product
+    )
