@@ -15,17 +15,25 @@ def as_of_micros(as_of) -> int:
     return as_of if isinstance(as_of, int) else parse_instant(as_of)
 
 
-def lazy_min_micros(df: DataFrame, ts: Column) -> Column:
-    """Smallest value of a timestamp expression as a scalar subquery (epoch micros).
+def lazy_min_micros(df: DataFrame, ts: Column, floor_seconds: int | None = None) -> Column:
+    """Smallest value of a timestamp expression as a scalar subquery (epoch micros),
+    optionally floored to a bucket of ``floor_seconds``.
 
     Spark evaluates it once, when the plan that uses it runs; nothing is
-    collected to the Python process.
+    collected to the Python process. Flooring is monotonic, so it is applied
+    to the minimum rather than to every row.
     """
-    return df.select(F.min(epoch_micros(ts)).alias("_lo")).scalar()
+    lo = F.min(epoch_micros(ts))
+    if floor_seconds:
+        lo = lo - F.pmod(lo, F.lit(floor_seconds * _US))
+    return df.select(lo.alias("_lo")).scalar()
 
 
-def lazy_max_micros(df: DataFrame, ts: Column) -> Column:
-    return df.select(F.max(epoch_micros(ts)).alias("_hi")).scalar()
+def lazy_max_micros(df: DataFrame, ts: Column, floor_seconds: int | None = None) -> Column:
+    hi = F.max(epoch_micros(ts))
+    if floor_seconds:
+        hi = hi - F.pmod(hi, F.lit(floor_seconds * _US))
+    return df.select(hi.alias("_hi")).scalar()
 
 
 def minute_index(ts: Column) -> Column:

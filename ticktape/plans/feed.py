@@ -70,8 +70,8 @@ def frame_arrival_rate(frames: DataFrame) -> DataFrame:
     """Frames received per minute of arrival, and those that are ticker messages,
     from the first arrival minute through the last, 0 where silent."""
     spark = frames.sparkSession
-    lo = lazy_min_micros(frames, floor_to("received_at", MINUTE))
-    hi = lazy_max_micros(frames, floor_to("received_at", MINUTE)) + F.lit(MINUTE * _US)
+    lo = lazy_min_micros(frames, F.col("received_at"), MINUTE)
+    hi = lazy_max_micros(frames, F.col("received_at"), MINUTE) + F.lit(MINUTE * _US)
     spine = time_spine(spark, lo, hi, MINUTE, "minute")
     rows = frame_kinds(frames).select(
         floor_to("received_at", MINUTE).alias("minute"), F.lit(1).alias("_one"),

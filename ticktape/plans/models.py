@@ -34,7 +34,7 @@ def staged_trades(ticks: DataFrame) -> DataFrame:
 def minute_spine(ticks: DataFrame, as_of_us: int) -> DataFrame:
     """Every minute from the first tick's minute up to, not including, as_of's minute."""
     spark = ticks.sparkSession
-    lo = lazy_min_micros(ticks, floor_to("time", MINUTE))
+    lo = lazy_min_micros(ticks, F.col("time"), MINUTE)
     hi = floor_micros(as_of_us, MINUTE)
     return time_spine(spark, lo, F.lit(hi), MINUTE, "minute").select(
         "minute", F.lit(0).cast("long").alias("num_trades")

@@ -40,7 +40,7 @@ def ingestion_rate(ticks: DataFrame, as_of_us: int, by_product: bool = False) ->
     rows after ``as_of``."""
     spark = ticks.sparkSession
     hi = floor_micros(as_of_us, MINUTE)
-    lo = lazy_min_micros(ticks, floor_to("time", MINUTE))
+    lo = lazy_min_micros(ticks, F.col("time"), MINUTE)
     keys = ["minute", "product_id"] if by_product else ["minute"]
     spine = time_spine(spark, lo, F.lit(hi), MINUTE, "minute", _products(ticks) if by_product else None)
     rows = ticks.where(F.col("time") < micros_literal(hi)).select(
