@@ -27,8 +27,8 @@ def time_spine(
 ) -> DataFrame:
     """Every instant ``lo, lo + step, ...`` below ``hi``, as timestamp column ``name``.
 
-    ``lo_us`` and ``hi_us`` are epoch microseconds and ``lo_us`` must lie on a
-    step boundary. The spine is empty when ``lo >= hi`` or either bound is NULL.
+    ``lo_us`` and ``hi_us`` are epoch microseconds; ``lo_us`` must lie on a
+    step boundary, ``hi_us`` need not. The spine is empty when ``lo >= hi`` or either bound is NULL.
     With ``keys``, every key row gets its own copy of the spine.
     """
     step = step_seconds * _US
@@ -43,10 +43,13 @@ def time_spine(
         hi.alias("_hi"),
     )
     chunks = chunks.repartition(*key_cols, "_chunk")
-    end = F.least(F.col("_chunk") + F.lit(chunk).cast("long"), F.col("_hi"))
+    # The last point of a chunk is the last step boundary below the chunk's end
+    # or ``hi``, which need not lie on a step boundary itself.
+    start = F.col("_chunk")
+    limit = F.least(start + F.lit(chunk).cast("long"), F.col("_hi"))
+    last = start + F.floor((limit - start - 1) / F.lit(step)).cast("long") * F.lit(step).cast("long")
     points = chunks.select(
-        *key_cols,
-        F.explode(F.sequence(F.col("_chunk"), end - F.lit(step).cast("long"), F.lit(step).cast("long"))).alias("_m"),
+        *key_cols, F.explode(F.sequence(start, last, F.lit(step).cast("long"))).alias("_m"),
     )
     return points.select(*key_cols, F.timestamp_micros(F.col("_m")).alias(name))
 

@@ -64,14 +64,11 @@ def read_text_file(spark: SparkSession, path: str) -> str | None:
     p = hadoop_path(spark, path)
     if not fs.exists(p):
         return None
-    size = fs.getFileStatus(p).getLen()
     stream = fs.open(p)
     try:
-        buf = bytearray(size)
-        stream.readFully(0, buf)
+        return str(_jvm(spark).org.apache.commons.io.IOUtils.toString(stream, "UTF-8"))
     finally:
         stream.close()
-    return bytes(buf).decode("utf-8")
 
 
 def state_root(spark: SparkSession) -> str:
