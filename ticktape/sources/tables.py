@@ -49,7 +49,21 @@ def read_ticks(
 
 def read_frames(spark: SparkSession, path: str) -> DataFrame:
     """Landed feed frames: frame_no, received_at, landed_file, value."""
-    return spark.read.parquet(path).select([f.name for f in FRAME_SCHEMA.fields])
+    return spread_small(spark.read.parquet(path).select([f.name for f in FRAME_SCHEMA.fields]))
+
+
+def spread_small(df: DataFrame) -> DataFrame:
+    """Spreads a scan of fewer splits than the cluster has cores over all cores.
+
+    Frame decoding costs far more per row than reading, so a table stored as
+    one or two row groups would otherwise decode in one or two tasks. A large
+    table already has more splits than cores and is returned unchanged, so
+    the raw text is never shuffled at scale.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.isStreaming or df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)
 
 
 def read_partials(spark: SparkSession, path: str) -> DataFrame:
