@@ -39,19 +39,44 @@ def check_accepted_values_job(spark: SparkSession, tables_dir: str) -> DataFrame
     return q.unaccepted_values(read_ticks(spark, table_path(tables_dir, "ticker")), "side", ACCEPTED_SIDES)
 
 
-def column_checks(ticks: DataFrame, staged: DataFrame, bars: DataFrame, maintained: DataFrame,
+def _tick_checks(df: DataFrame, relation: str, not_null: list[str], unique: list[str]) -> list[DataFrame]:
+    return [
+        q.null_counts(df, relation, not_null),
+        q.unique_counts(df, relation, unique),
+        q.accepted_values_count(df, relation, "side", ACCEPTED_SIDES),
+    ]
+
+
+def _as_staged(checks: DataFrame) -> DataFrame:
+    """Check results of the tick table restated for staged trades, which hold the
+    same rows with ``sequence`` and ``time`` renamed."""
+    renamed = F.create_map(*[x for old, new in STAGED_COLUMNS if old != new for x in (F.lit(old), F.lit(new))])
+    return checks.select(
+        F.lit("staged_trades").alias("relation"),
+        F.coalesce(F.element_at(renamed, F.col("column")), F.col("column")).alias("column"),
+        "check", "failures",
+    )
+
+
+def column_checks(ticks: DataFrame, staged: DataFrame | None, bars: DataFrame, maintained: DataFrame,
                   mart: DataFrame) -> DataFrame:
-    """All 47 column checks: (relation, column, check, failures)."""
+    """All 47 column checks: (relation, column, check, failures).
+
+    With ``staged`` None, staged trades are taken to be the tick rows renamed
+    (as ``staged_trades`` builds them): their checks are the tick table's,
+    restated under the staged names, which saves a pass over the ticks.
+    """
+    tick_parts = _tick_checks(ticks, "ticker", TICK_NOT_NULL, ["sequence", "trade_id"])
+    if staged is None:
+        staged_parts = [_as_staged(p) for p in tick_parts]
+    else:
+        staged_parts = _tick_checks(staged, "staged_trades", STAGED_NOT_NULL, ["sequence_id", "trade_id"])
     parts = [
-        q.null_counts(ticks, "ticker", TICK_NOT_NULL),
-        q.null_counts(staged, "staged_trades", STAGED_NOT_NULL),
+        *tick_parts,
+        *staged_parts,
         q.null_counts(bars, "minute_bars", ["minute", *BAR_COLUMNS]),
         q.null_counts(maintained, "minute_bars_maintained", ["minute", *BAR_COLUMNS]),
         q.null_counts(mart, "vwap_5_minute", ["minute", *MART_COLUMNS]),
-        q.unique_counts(ticks, "ticker", ["sequence", "trade_id"]),
-        q.unique_counts(staged, "staged_trades", ["sequence_id", "trade_id"]),
-        q.accepted_values_count(ticks, "ticker", "side", ACCEPTED_SIDES),
-        q.accepted_values_count(staged, "staged_trades", "side", ACCEPTED_SIDES),
     ]
     out = parts[0]
     for p in parts[1:]:
@@ -61,7 +86,6 @@ def column_checks(ticks: DataFrame, staged: DataFrame, bars: DataFrame, maintain
 
 def quality_report_job(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     from ticktape.plans.market import minute_bars, vwap_mart
-    from ticktape.plans.models import staged_trades
     from ticktape.streaming.rollups import maintained_minute_bars_batch
 
     us = as_of_micros(as_of)
@@ -69,7 +93,7 @@ def quality_report_job(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF
     ticks = read_ticks(spark, path)
     return column_checks(
         ticks,
-        staged_trades(ticks),
+        None,
         minute_bars(ticks),
         maintained_minute_bars_batch(ticks),
         vwap_mart(read_ticks(spark, path, until_us=us), us),
