@@ -5,8 +5,10 @@ key would send a key's whole history to one task, and one product may carry a
 third of all ticks. Values are therefore cut into fixed-width ranges: the
 window runs per (key, range), so no task holds more than ``width`` distinct
 values, and a second, much smaller window over per-range minima and maxima
-joins neighbouring ranges. Both windows reuse one shuffle of the distinct
-values.
+joins neighbouring ranges.
+
+The number of ranges per key is at most the key's value span over
+``width``; for the unkeyed case (minute series) that is a handful of rows.
 """
 
 from __future__ import annotations
@@ -30,11 +32,12 @@ def consecutive_gaps(
     """
     keys = list(keys)
     v = F.col(value).cast("long")
+    # De-duplication collapses repeated values map-side, so even a value copied into
+    # a third of all rows reaches the shuffle once per task.
     d = (
         df.where(v.isNotNull())
         .select(*keys, v.alias("_v"), F.floor(v / F.lit(width)).alias("_r"))
-        .repartition(*keys, "_r")
-        .dropDuplicates([*keys, "_r", "_v"])
+        .distinct()
     )
     within = Window.partitionBy(*keys, "_r").orderBy("_v")
     inner = (

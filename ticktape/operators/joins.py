@@ -1,0 +1,20 @@
+"""Joins against small dimension tables."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest number of rows a dimension may have to be broadcast to every task.
+BROADCAST_MAX_ROWS = 1_000_000
+
+
+def broadcast_if_small(dim: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """``dim`` marked for broadcast when a count proves it has at most ``max_rows`` rows.
+
+    Beyond that it is left to a shuffle join, where adaptive execution splits
+    partitions of a hot key on the other side.
+    """
+    if dim.limit(max_rows + 1).count() <= max_rows:
+        return F.broadcast(dim)
+    return dim

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from ticktape.config import CHANNEL_TYPES, DEFAULT_AS_OF, HOUR, MINUTE
 from ticktape.functions.time import epoch_micros, floor_to, micros_literal
 from ticktape.operators.bars import fill_aggregate
+from ticktape.operators.joins import broadcast_if_small
 from ticktape.operators.decode import decode_frames, frame_kinds, good_ticks, rejected
 from ticktape.operators.spine import time_spine
 from ticktape.plans.common import as_of_micros, lazy_max_micros, lazy_min_micros
@@ -159,13 +160,13 @@ def subscribed_types(subscriptions: DataFrame) -> DataFrame:
 def subscription_filter(frames: DataFrame, subscriptions: DataFrame) -> DataFrame:
     """Frames of subscribed channels and products, matched exactly, repeats kept.
 
-    The subscription list is a small dimension; Spark broadcasts it when its
-    estimated size is under the broadcast threshold and shuffles otherwise.
+    The subscription list is a small dimension, broadcast once a count proves
+    it small; otherwise adaptive execution splits a hot product's frames.
     """
     typed = frame_kinds(frames, with_product=True).select(
         "frame_no", F.col("kind").alias("type"), F.col("product").alias("product_id"), "value",
     ).where(F.col("product_id").isNotNull())
-    return typed.join(subscribed_types(subscriptions), ["type", "product_id"], "left_semi").select(
+    return typed.join(broadcast_if_small(subscribed_types(subscriptions)), ["type", "product_id"], "left_semi").select(
         "frame_no", "type", "product_id", "value"
     )
 

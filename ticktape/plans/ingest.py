@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ticktape.config import TICK_COLUMNS, TICK_SCHEMA
+from ticktape.operators.joins import broadcast_if_small
 from ticktape.operators.decode import decode_frames, good_ticks, rejected, with_trade_date
 from ticktape.sources import storage
 from ticktape.sources.tables import read_frames, table_path
@@ -42,7 +43,7 @@ def load_frames(frames: DataFrame, root: str) -> int | None:
     load_id = max(done + taken + [0]) + 1
     if done:
         ledger = spark.read.parquet(*[f"{root}/ledger/load_id={i}" for i in done])
-        frames = frames.join(ledger, "landed_file", "left_anti")
+        frames = frames.join(broadcast_if_small(ledger), "landed_file", "left_anti")
     decoded = decode_frames(frames).persist()
     try:
         files = decoded.select("landed_file").distinct()

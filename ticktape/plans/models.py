@@ -17,6 +17,7 @@ from ticktape.config import DEFAULT_AS_OF, FIVE_MINUTES, MINUTE, STAGED_COLUMNS
 from ticktape.functions.time import floor_micros, floor_to, micros_literal
 from ticktape.operators.bars import bar_aggs, fill_aggregate, resum_aggs, with_vwap
 from ticktape.operators.decode import with_trade_date
+from ticktape.operators.joins import broadcast_if_small
 from ticktape.operators.spine import time_spine
 from ticktape.plans.common import as_of_micros, lazy_min_micros
 from ticktape.plans.market import minute_bars, vwap_mart
@@ -183,7 +184,7 @@ def merge_ticks_into_mart(spark: SparkSession, root: str, new_ticks: DataFrame,
     extension = time_spine(spark, delta_lo, F.coalesce(stored_lo, F.lit(hi)), FIVE_MINUTES, "minute")
     touched = delta.select(mart_date().alias("mart_date")).unionByName(
         extension.select(mart_date().alias("mart_date"))).distinct()
-    base = stored.join(touched, "mart_date", "left_semi").select("minute", "total_volume", "total_volume_price",
+    base = stored.join(broadcast_if_small(touched), "mart_date", "left_semi").select("minute", "total_volume", "total_volume_price",
                                                                   "num_trades")
     merged = with_vwap(fill_aggregate(base.unionByName(delta), extension, ["minute"], resum_aggs()), ["minute"])
     merged = merged.withColumn("mart_date", mart_date()).checkpoint()

@@ -168,10 +168,10 @@ def feed_outages_job(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF,
 def distinct_partials(partials: DataFrame) -> DataFrame:
     """Partial rollup rows with whole-row repeats (retried writes) counted once.
 
-    Rows are clustered by minute first, so the de-duplication and any later
-    per-minute aggregation share one shuffle.
+    The de-duplication is an aggregation that drops repeats map-side before
+    its shuffle, so no number of copies of one row crowds a task.
     """
-    return partials.repartition("minute").dropDuplicates()
+    return partials.dropDuplicates()
 
 
 def ingestion_rate_from_rollup(partials: DataFrame, as_of_us: int) -> DataFrame:
