@@ -36,7 +36,8 @@ def consecutive_gaps(
     # a third of all rows reaches the shuffle once per task.
     d = (
         df.where(v.isNotNull())
-        .select(*keys, v.alias("_v"), F.floor(v / F.lit(width)).alias("_r"))
+        .select(*keys, v.alias("_v"))
+        .withColumn("_r", F.expr(f"_v div {int(width)}"))
         .distinct()
     )
     within = Window.partitionBy(*keys, "_r").orderBy("_v")

@@ -33,21 +33,22 @@ def time_spine(
     """
     step = step_seconds * _US
     chunk = step * max(1, DAY // step_seconds)
-    lo = lo_us.cast("long")
-    hi = hi_us.cast("long")
     base = keys if keys is not None else spark.range(1).select()
     key_cols = list(base.columns)
-    chunks = base.select(
+    # Each bound is evaluated once into a column, then used as often as needed.
+    bounds = base.select(*key_cols, lo_us.cast("long").alias("_lo"), hi_us.cast("long").alias("_hi"))
+    lo, hi = F.col("_lo"), F.col("_hi")
+    chunks = bounds.select(
         *key_cols,
         F.explode(F.when(lo < hi, F.sequence(lo, hi - 1, F.lit(chunk).cast("long")))).alias("_chunk"),
-        hi.alias("_hi"),
+        hi,
     )
     chunks = chunks.repartition(*key_cols, "_chunk")
     # The last point of a chunk is the last step boundary below the chunk's end
     # or ``hi``, which need not lie on a step boundary itself.
     start = F.col("_chunk")
-    limit = F.least(start + F.lit(chunk).cast("long"), F.col("_hi"))
-    last = start + F.floor((limit - start - 1) / F.lit(step)).cast("long") * F.lit(step).cast("long")
+    limit = F.least(start + F.lit(chunk).cast("long"), F.col("_hi")) - 1
+    last = limit - F.pmod(limit - start, F.lit(step).cast("long"))
     points = chunks.select(
         *key_cols, F.explode(F.sequence(start, last, F.lit(step).cast("long"))).alias("_m"),
     )
