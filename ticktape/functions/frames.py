@@ -94,36 +94,41 @@ def instant_value(text: Column, kind: Column) -> Column:
     return F.timestamp_micros(us - F.pmod(us, F.lit(1_000_000)))
 
 
-def rejection_reason(keys: Column, field_kinds: dict[str, Column], type_text: Column,
-                     raw: Column, values: dict[str, Column]) -> Column:
-    """Short label of the first rule a frame breaks; NULL for a good frame.
+def rejection_checks(keys: Column, field_kinds: dict[str, Column], type_text: Column,
+                     raw: Column, values: dict[str, Column]) -> list[tuple[str, Column]]:
+    """The frame rules in order, as (label, broken) pairs.
 
     ``keys`` are the frame's top-level keys (NULL unless it is a JSON object),
     ``field_kinds`` the JSON type of each allowed key (NULL when absent),
     ``type_text`` the string value of ``type`` and ``values`` the converted
-    tick fields. A flat CASE over cheap tests keeps the generated code small.
+    tick fields. Each test is small and cheap.
     """
     present = {name: kind.isNotNull() for name, kind in field_kinds.items()}
     known = sum(present[name].cast("int") for name in ALLOWED_KEYS)
     explicit_null = F.greatest(*[F.coalesce(k == "VOID", F.lit(False)) for k in field_kinds.values()])
-    checks: list[tuple[Column, str]] = [
-        (keys.isNull(), "not a json object"),
-        (~F.rtrim(raw).endswith("}"), "trailing text"),
-        (~present["type"], "no type"),
-        (F.coalesce(type_text, F.lit("")) != "ticker", "not a ticker"),
-        (F.size(F.array_distinct(keys)) > known, "unknown key"),
-        (explicit_null, "null field"),
-        (~present["time"], "missing time"),
+    checks: list[tuple[str, Column]] = [
+        ("not a json object", keys.isNull()),
+        ("trailing text", ~F.rtrim(raw).endswith("}")),
+        ("no type", ~present["type"]),
+        ("not a ticker", F.coalesce(type_text, F.lit("")) != "ticker"),
+        ("unknown key", F.size(F.array_distinct(keys)) > known),
+        ("null field", explicit_null),
+        ("missing time", ~present["time"]),
     ]
     for name in TICK_COLUMNS:
         bad = present[name] & values[name].isNull()
         if name in INTEGER_FIELDS:
             bad = present[name] & F.coalesce(values[name] < 0, F.lit(True))
-        checks.append((bad, f"bad {name}"))
-    cond, label = checks[0]
-    reason = F.when(cond, F.lit(label))
-    for cond, label in checks[1:]:
-        reason = reason.when(cond, F.lit(label))
+        checks.append((f"bad {name}", bad))
+    return checks
+
+
+def first_broken(checks: list[tuple[str, Column]]) -> Column:
+    """Label of the first broken rule; NULL when none is broken."""
+    (label, cond), rest = checks[0], checks[1:]
+    reason = F.when(F.coalesce(cond, F.lit(False)), F.lit(label))
+    for label, cond in rest:
+        reason = reason.when(F.coalesce(cond, F.lit(False)), F.lit(label))
     return reason
 
 

@@ -83,15 +83,22 @@ def decode_frames(frames: DataFrame) -> DataFrame:
     values = {n: t[n] for n in TICK_COLUMNS}
     for n in DECIMAL_FIELDS:
         values[n] = fx.finite(t[n])
-    reason = fx.rejection_reason(
+    rules = fx.rejection_checks(
         t["keys"], {n: t[_k(n)] for n in fx.ALLOWED_KEYS}, t["type"], F.col("value"), values,
     )
+    # The rules are evaluated into a struct of flags first, so that each is its
+    # own small expression and the choice of the first broken rule stays small.
+    flagged = typed.select(
+        *keep, "_t", F.struct(*[cond.alias(f"_r{i}") for i, (_, cond) in enumerate(rules)]).alias("_r"),
+    )
+    r = F.col("_r")
+    reason = fx.first_broken([(label, r[f"_r{i}"]) for i, (label, _) in enumerate(rules)])
     # Filters on the result (good or rejected) must not be pushed below this
     # point: substituting the stages into them would copy every extraction
     # into the filter and compute it twice. A generator is a boundary that
     # predicate pushdown does not cross, and inlining a one-element array
     # yields exactly one row per frame.
-    return typed.select(*keep, F.inline(F.array(F.struct(*fx.tick_row(values), reason.alias("reason")))))
+    return flagged.select(*keep, F.inline(F.array(F.struct(*fx.tick_row(values), reason.alias("reason")))))
 
 
 def good_ticks(decoded: DataFrame, extra: list[str] | None = None) -> DataFrame:
