@@ -16,7 +16,7 @@ from ticktape.functions.time import floor_micros, floor_to, micros_literal
 from ticktape.operators.bars import resum_aggs
 from ticktape.operators.decode import decode_frames, good_ticks
 from ticktape.operators.spine import time_spine
-from ticktape.plans.common import as_of_micros, lazy_min_micros
+from ticktape.plans.common import as_of_micros, lazy_first_bucket
 from ticktape.plans.feed import frames_job_input
 from ticktape.plans.models import staged_trades
 from ticktape.plans.monitoring import distinct_partials
@@ -69,8 +69,8 @@ def five_minute_spine_job(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS
     """The 5-minute buckets holding a minute of the minute spine."""
     us = as_of_micros(as_of)
     ticks = read_ticks(spark, table_path(tables_dir, "ticker"), until_us=us)
-    lo = lazy_min_micros(ticks, F.col("time"), FIVE_MINUTES)
-    return time_spine(spark, lo, F.lit(floor_micros(us, MINUTE)), FIVE_MINUTES, "minute")
+    hi = floor_micros(us, MINUTE)
+    return time_spine(spark, lazy_first_bucket(ticks, F.col("time"), hi, FIVE_MINUTES), F.lit(hi), FIVE_MINUTES, "minute")
 
 
 def trades_per_minute_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -43,3 +43,12 @@ def minute_index(ts: Column) -> Column:
 
 def minute_from_index(idx: Column) -> Column:
     return F.timestamp_micros(idx * F.lit(60 * _US))
+
+
+def lazy_first_bucket(df: DataFrame, ts: Column, hi_us: int, bucket_seconds: int) -> Column:
+    """Start of the bucket of the earliest minute of ``ts``, as a scalar subquery;
+    NULL when that minute is not before ``hi_us`` (the minute spine is empty)."""
+    first = F.min(epoch_micros(ts))
+    minute = first - F.pmod(first, F.lit(60 * _US))
+    start = minute - F.pmod(minute, F.lit(bucket_seconds * _US))
+    return df.select(F.when(minute < F.lit(hi_us), start).alias("_lo")).scalar()
