@@ -49,7 +49,8 @@ def load_frames(frames: DataFrame, root: str) -> int | None:
         files = decoded.select("landed_file").distinct()
         if files.isEmpty():
             return None
-        (with_trade_date(good_ticks(decoded)).write.mode("overwrite").partitionBy("trade_date")
+        (with_trade_date(good_ticks(decoded)).hint("rebalance", "trade_date")
+         .write.mode("overwrite").partitionBy("trade_date")
          .parquet(f"{root}/ticks/load_id={load_id}"))
         rejected(decoded).write.mode("overwrite").parquet(f"{root}/quarantine/load_id={load_id}")
         files.write.mode("overwrite").parquet(f"{root}/ledger/load_id={load_id}")

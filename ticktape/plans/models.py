@@ -157,7 +157,7 @@ def mart_date(col: str = "minute"):
 def store_mart(mart: DataFrame, root: str) -> str:
     """Stores a mart partitioned by the UTC date of its buckets."""
     mart = mart.withColumn("mart_date", mart_date())
-    mart.repartition("mart_date").sortWithinPartitions("minute").write.mode("overwrite").partitionBy(
+    mart.hint("rebalance", "mart_date").sortWithinPartitions("minute").write.mode("overwrite").partitionBy(
         "mart_date").parquet(root)
     return root
 
@@ -188,7 +188,7 @@ def merge_ticks_into_mart(spark: SparkSession, root: str, new_ticks: DataFrame,
                                                                   "num_trades")
     merged = with_vwap(fill_aggregate(base.unionByName(delta), extension, ["minute"], resum_aggs()), ["minute"])
     merged = merged.withColumn("mart_date", mart_date()).checkpoint()
-    (merged.repartition("mart_date").sortWithinPartitions("minute").write.mode("overwrite")
+    (merged.hint("rebalance", "mart_date").sortWithinPartitions("minute").write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy("mart_date").parquet(root))
     return spark.read.parquet(root).select("minute", "total_volume", "total_volume_price", "vwap", "num_trades")
 
