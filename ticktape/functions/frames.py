@@ -58,9 +58,6 @@ def is_object(kind: Column) -> Column:
     return kind.startswith("OBJECT")
 
 
-def object_keys(v: Column) -> Column:
-    return F.map_keys(F.try_variant_get(v, "$", "map<string,variant>"))
-
 
 def string_value(text: Column, kind: Column) -> Column:
     """The text of a JSON string; NULL for any other JSON type."""

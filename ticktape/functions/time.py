@@ -59,11 +59,10 @@ def floor_micros(us: int, seconds: int) -> int:
     return us - us % (seconds * _US)
 
 
-def ceil_micros(us: int, seconds: int) -> int:
-    return us + (-us) % (seconds * _US)
-
 
 def utc_date(col: Column | str) -> Column:
     """UTC calendar date of a timestamp, whatever the session time zone."""
     us = epoch_micros(col)
-    return F.date_from_unix_date(F.floor(us / F.lit(86400 * _US)).cast("int"))
+    day = F.lit(86400 * _US)
+    # The dividend is an exact multiple of a day, so the quotient is exact.
+    return F.date_from_unix_date(((us - F.pmod(us, day)) / day).cast("int"))

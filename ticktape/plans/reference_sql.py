@@ -14,8 +14,3 @@ from importlib import resources
 def load(name: str) -> str:
     """The SQL of ``sql/<name>.sql``."""
     return resources.files("ticktape.plans").joinpath("sql", f"{name}.sql").read_text()
-
-
-def available() -> list[str]:
-    folder = resources.files("ticktape.plans").joinpath("sql")
-    return sorted(p.name[:-4] for p in folder.iterdir() if p.name.endswith(".sql"))

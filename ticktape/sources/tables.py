@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ticktape.config import FRAME_SCHEMA, PARTIAL_SCHEMA, SUBSCRIPTION_SCHEMA, TICK_COLUMNS, TICK_SCHEMA
+from ticktape.config import FRAME_SCHEMA, PARTIAL_SCHEMA, SUBSCRIPTION_SCHEMA, TICK_SCHEMA
 from ticktape.functions.time import micros_literal
 from ticktape.sources.storage import hadoop_path, is_file
 
@@ -94,7 +94,3 @@ def stream_table(
         reader = reader.option("pathGlobFilter", p.getName())
         path = p.getParent().toString()
     return reader.parquet(path)
-
-
-def tick_columns(df: DataFrame) -> DataFrame:
-    return df.select(*TICK_COLUMNS)
