@@ -49,14 +49,21 @@ def bars(ticks: DataFrame, seconds: int = 60, by: Sequence[str] = (), name: str
 
 
 def fill_aggregate(rows: DataFrame, spine: DataFrame, keys: Sequence[str], aggs: list[Column]) -> DataFrame:
-    """Aggregates ``rows`` per key, with a row of empty measures for every spine key.
+    """Aggregates ``rows`` onto exactly the keys of ``spine``, empty keys included.
 
-    Spine rows are appended with NULL measures before one grouped aggregation,
-    so gap filling costs no join: every spine key appears once, with the
-    aggregate of its rows or the aggregate of nothing. ``rows`` must already be
-    limited to the spine's range.
+    Spine rows are appended, marked and with NULL measures, before one grouped
+    aggregation, so gap filling costs no join: every spine key appears once,
+    with the aggregate of its rows or the aggregate of nothing, and groups
+    without a spine row are dropped. Limiting ``rows`` to the spine's range
+    beforehand only saves work.
     """
-    return rows.unionByName(spine.select(*keys), allowMissingColumns=True).groupBy(*keys).agg(*aggs)
+    marked = spine.select(*keys, F.lit(True).alias("_spine"))
+    return (
+        rows.unionByName(marked, allowMissingColumns=True)
+        .groupBy(*keys).agg(*aggs, F.max("_spine").alias("_spine"))
+        .where(F.col("_spine"))
+        .drop("_spine")
+    )
 
 
 def with_vwap(df: DataFrame, keys: Sequence[str]) -> DataFrame:

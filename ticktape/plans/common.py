@@ -29,11 +29,13 @@ def lazy_min_micros(df: DataFrame, ts: Column, floor_seconds: int | None = None)
     return df.select(lo.alias("_lo")).scalar()
 
 
-def lazy_max_micros(df: DataFrame, ts: Column, floor_seconds: int | None = None) -> Column:
-    hi = F.max(epoch_micros(ts))
-    if floor_seconds:
-        hi = hi - F.pmod(hi, F.lit(floor_seconds * _US))
-    return df.select(hi.alias("_hi")).scalar()
+def lazy_range_micros(df: DataFrame, ts: Column, floor_seconds: int) -> tuple[Column, Column]:
+    """Smallest and largest value of a timestamp, floored to ``floor_seconds``, from
+    one scalar subquery (one scan)."""
+    lo, hi = F.min(epoch_micros(ts)), F.max(epoch_micros(ts))
+    step = F.lit(floor_seconds * _US)
+    both = df.select(F.struct((lo - F.pmod(lo, step)).alias("lo"), (hi - F.pmod(hi, step)).alias("hi"))).scalar()
+    return both["lo"], both["hi"]
 
 
 def minute_index(ts: Column) -> Column:

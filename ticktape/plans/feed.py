@@ -15,7 +15,7 @@ from ticktape.operators.bars import fill_aggregate
 from ticktape.operators.joins import broadcast_if_small
 from ticktape.operators.decode import decode_frames, frame_kinds, good_ticks, rejected
 from ticktape.operators.spine import time_spine
-from ticktape.plans.common import as_of_micros, lazy_max_micros, lazy_min_micros
+from ticktape.plans.common import as_of_micros, lazy_range_micros
 from ticktape.sources.tables import read_frames, read_subscriptions, table_path
 
 _US = 1_000_000
@@ -71,8 +71,8 @@ def frame_arrival_rate(frames: DataFrame) -> DataFrame:
     """Frames received per minute of arrival, and those that are ticker messages,
     from the first arrival minute through the last, 0 where silent."""
     spark = frames.sparkSession
-    lo = lazy_min_micros(frames, F.col("received_at"), MINUTE)
-    hi = lazy_max_micros(frames, F.col("received_at"), MINUTE) + F.lit(MINUTE * _US)
+    lo, last = lazy_range_micros(frames, F.col("received_at"), MINUTE)
+    hi = last + F.lit(MINUTE * _US)
     spine = time_spine(spark, lo, hi, MINUTE, "minute")
     rows = frame_kinds(frames).select(
         floor_to("received_at", MINUTE).alias("minute"), F.lit(1).alias("_one"),
