@@ -186,7 +186,10 @@ def merge_ticks_into_mart(spark: SparkSession, root: str, new_ticks: DataFrame,
         extension.select(mart_date().alias("mart_date"))).distinct()
     base = stored.join(broadcast_if_small(touched), "mart_date", "left_semi").select("minute", "total_volume", "total_volume_price",
                                                                   "num_trades")
-    merged = with_vwap(fill_aggregate(base.unionByName(delta), extension, ["minute"], resum_aggs()), ["minute"])
+    # Stored rows of touched dates, the new sums and zero rows of the extension
+    # are summed per bucket; every bucket of each part is kept.
+    parts = base.unionByName(delta).unionByName(extension, allowMissingColumns=True)
+    merged = with_vwap(parts.groupBy("minute").agg(*resum_aggs()), ["minute"])
     merged = merged.withColumn("mart_date", mart_date()).checkpoint()
     (merged.hint("rebalance", "mart_date").sortWithinPartitions("minute").write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy("mart_date").parquet(root))
