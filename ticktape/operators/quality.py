@@ -64,9 +64,20 @@ def unaccepted_values(df: DataFrame, column: str, accepted: Sequence[str]) -> Da
     )
 
 
-def accepted_values_count(df: DataFrame, relation: str, column: str, accepted: Sequence[str]) -> DataFrame:
-    """One row (relation, column, check='accepted_values', failures = distinct bad values)."""
-    return unaccepted_values(df, column, accepted).agg(F.count(F.lit(1)).alias("failures")).select(
-        F.lit(relation).alias("relation"), F.lit(column).alias("column"),
-        F.lit("accepted_values").alias("check"), F.col("failures").cast("long").alias("failures"),
+
+def null_and_accepted_counts(df: DataFrame, relation: str, columns: Sequence[str], column: str,
+                             accepted: Sequence[str]) -> DataFrame:
+    """Rows (relation, column, check, failures) of the not-null checks of
+    ``columns`` and the accepted-values check of ``column`` (distinct non-null
+    values outside ``accepted``), all from one aggregation pass."""
+    c = F.col(column)
+    outside = F.when(c.isNotNull() & ~c.isin(list(accepted)), c)
+    counts = df.agg(
+        *[F.count_if(F.col(n).isNull()).alias(f"_n{i}") for i, n in enumerate(columns)],
+        F.count_distinct(outside).alias("_bad"),
+    )
+    pairs = ", ".join(f"'{n}', 'not_null', _n{i}" for i, n in enumerate(columns))
+    stacked = f"stack({len(columns) + 1}, {pairs}, '{column}', 'accepted_values', _bad) as (column, check, failures)"
+    return counts.select(F.expr(stacked)).select(
+        F.lit(relation).alias("relation"), "column", "check", F.col("failures").cast("long").alias("failures"),
     )

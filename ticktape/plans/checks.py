@@ -41,9 +41,8 @@ def check_accepted_values_job(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def _tick_checks(df: DataFrame, relation: str, not_null: list[str], unique: list[str]) -> list[DataFrame]:
     return [
-        q.null_counts(df, relation, not_null),
+        q.null_and_accepted_counts(df, relation, not_null, "side", ACCEPTED_SIDES),
         q.unique_counts(df, relation, unique),
-        q.accepted_values_count(df, relation, "side", ACCEPTED_SIDES),
     ]
 
 
