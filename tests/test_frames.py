@@ -277,3 +277,20 @@ def test_frame_kinds_never_null(spark, odd):
     kinds = frame_kinds(feed.frames_job_input(spark, odd))
     assert kinds.where("kind is null").count() == 0
     assert good_ticks(decode_frames(feed.frames_job_input(spark, odd))).where("time is null").count() == 0
+
+
+def test_landed_text_round_trip(spark, sf001, tmp_path):
+    from ticktape.sources.tables import landed_text
+
+    archive = str(tmp_path / "landing" / "2026-03-02")
+    jobs._drain(jobs.start_archive(jobs.frame_stream(spark, sf001), archive, str(tmp_path / "ck")))
+    frames = landed_text(spark, str(tmp_path / "landing"))
+    assert set(frames.columns) == {"value", "landed_file", "received_at"}
+    got = spark_rows(good_ticks(decode_frames(frames)))
+    want = spark_rows(good_ticks(decode_frames(feed.frames_job_input(spark, sf001))))
+    assert_same_rows(got, want, rel=0)
+    assert frames.where("landed_file is null or received_at is null").count() == 0
+    streamed = landed_text(spark, str(tmp_path / "landing"), streaming=True, max_files_per_trigger=1)
+    root = str(tmp_path / "table")
+    jobs._drain(jobs.start_ingest_ticks(streamed, root, str(tmp_path / "ck2")))
+    assert_same_rows(spark_rows(jobs.TickTable(spark, root).ticks()), want, rel=0)

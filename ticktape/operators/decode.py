@@ -107,8 +107,9 @@ def good_ticks(decoded: DataFrame, extra: list[str] | None = None) -> DataFrame:
 
 
 def rejected(decoded: DataFrame) -> DataFrame:
-    """Rejected frames with their number, text and reason."""
-    return decoded.where(F.col("reason").isNotNull()).select("frame_no", "value", "reason")
+    """Rejected frames with their number (when the input has one), text and reason."""
+    ids = [c for c in ("frame_no",) if c in decoded.columns]
+    return decoded.where(F.col("reason").isNotNull()).select(*ids, "value", "reason")
 
 
 def with_trade_date(ticks: DataFrame) -> DataFrame:

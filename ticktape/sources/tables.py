@@ -94,3 +94,23 @@ def stream_table(
         reader = reader.option("pathGlobFilter", p.getName())
         path = p.getParent().toString()
     return reader.parquet(path)
+
+
+def landed_text(spark: SparkSession, folder: str, streaming: bool = False,
+                max_files_per_trigger: int | None = None) -> DataFrame:
+    """Frames from landing files holding one message per line, in batch or as a stream.
+
+    Columns: ``value`` (the line), ``landed_file`` and ``received_at`` (the
+    file's modification time), both from Spark's file metadata. Files are
+    found in sub-folders too, so a ``landing/<date>/`` layout needs no
+    partition columns. Text files carry no arrival number.
+    """
+    reader = spark.readStream if streaming else spark.read
+    reader = reader.option("recursiveFileLookup", "true")
+    if streaming and max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.text(folder).select(
+        "value",
+        F.col("_metadata.file_path").alias("landed_file"),
+        F.col("_metadata.file_modification_time").alias("received_at"),
+    )
