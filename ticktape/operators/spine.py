@@ -1,9 +1,9 @@
 """Dense series of bucket starts (time spines) for gap filling.
 
-A spine is generated in two levels: one row per day-sized chunk, a shuffle that
-spreads the chunks over tasks, then one row per bucket inside each chunk. No
-task ever builds an array longer than a day of buckets, so a year of minutes
-or a spine per product still spreads evenly. Bounds are Columns, so they may
+A spine is generated in two levels: one row per day-sized chunk, then one row
+per bucket inside each chunk, so no task ever builds an array longer than a
+day of buckets. A spine per key (product) also spreads its chunks over tasks
+with a shuffle, since its size grows with the number of keys. Bounds are Columns, so they may
 be literals or lazily evaluated scalar subqueries over the data.
 """
 
@@ -43,7 +43,11 @@ def time_spine(
         F.explode(F.when(lo < hi, F.sequence(lo, hi - 1, F.lit(chunk).cast("long")))).alias("_chunk"),
         hi,
     )
-    chunks = chunks.repartition(*key_cols, "_chunk")
+    if key_cols:
+        # A spine per key grows with the number of keys: spread its chunks.
+        # A single spine is bounded by its time range (a year of minutes is
+        # about half a million rows) and is expanded where it stands.
+        chunks = chunks.repartition(*key_cols, "_chunk")
     # The last point of a chunk is the last step boundary below the chunk's end
     # or ``hi``, which need not lie on a step boundary itself.
     start = F.col("_chunk")
