@@ -50,7 +50,10 @@ def exact_duplicates(docs: DataFrame, digest: bool = False, prefix_chars: int =
 
 
 def drop_exact_duplicates(docs: DataFrame) -> DataFrame:
-    """``docs`` with one row for each distinct text: the one with the largest doc_id."""
+    """``docs`` with one document for each distinct text: the one with the largest doc_id.
+
+    Rows that repeat both doc_id and text are one document and stay as they are.
+    """
     dropped = exact_duplicates(docs).where("NOT kept").select("doc_id")
     return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
 

@@ -147,7 +147,8 @@ def near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
     """One row per document: doc_id, n_shingles, component_id (smallest doc_id reachable over links), kept.
 
     Two documents are linked if their sets of five-word shingles share at least
-    ``percent`` % of their union. A document without words is linked with none.
+    ``percent`` % of their union. A document without words is linked with none,
+    one without doc_id is kept. Rows that repeat a doc_id have the same result.
     """
     sketches = stored(docs.select("doc_id", "text").mapInArrow(_sketch, _SKETCH), "near-sketches")
     classes = (sketches.where("n_shingles > 0").groupBy("set_a", "set_b")
@@ -161,7 +162,7 @@ def near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
             .withColumn("set_a", F.when(F.col("n_shingles") > 0, F.col("set_a")).otherwise(F.xxhash64("doc_id")))
             .join(moved, ["set_a", "set_b"], "left")
             .select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"))
-            .withColumn("kept", F.col("component_id") == F.col("doc_id")))
+            .withColumn("kept", F.coalesce(F.col("component_id") == F.col("doc_id"), F.lit(True))))
 
 
 def drop_near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:

@@ -35,6 +35,9 @@ _NAMES = re.compile(
     r"pagination|pager|contentinfo|complementary|navigation|hidden)(?:$|[\s_-])", re.I)
 _PUNCTUATION = re.compile(r"[.,;:!?…。，、！？¿¡]")
 
+#: A tag that the end of a cut page leaves open.
+_CUT_TAG = re.compile(r"<[A-Za-z/!][^<>]*\Z")
+
 
 class _Blocks(HTMLParser):
     """Collects (path, text, characters in links) for each block of a page."""
@@ -112,7 +115,7 @@ def _ratios(blocks: list[tuple[tuple[str, ...], str, int]]) -> list[float]:
 def main_text(html: str | None, strictness: float = 0.5) -> str:
     """The article of a page, its blocks joined by an empty line; empty where there is none."""
     parser = _Blocks()
-    parser.feed(html or "")
+    parser.feed(_CUT_TAG.sub("", html or ""))
     parser.close()
     parser.flush()
     blocks = parser.blocks

@@ -144,10 +144,10 @@ def mix_sources(docs: DataFrame, **recipe) -> DataFrame:
     Documents without words belong to no target and are left out.
     """
     plan = plan_mix(docs, **recipe).withColumnRenamed("source", "of")
-    copies = _copies(n_words(F.col("text")), recipe.get("most", 2))
-    times = docs.join(F.broadcast(plan), F.col("source").eqNullSafe(F.col("of"))).withColumn("_copies", copies)
-    return (times.where((F.col("_copies") > 0) & F.col("text").rlike(r"[^\x20\x09-\x0D]"))
-            .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies")))).select(docs.columns))
+    rows = docs.select(F.struct(*[F.col(c) for c in docs.columns]).alias("row"), "doc_id", "source", n_words(F.col("text")).alias("size"))
+    taken = (rows.where("size > 0").join(F.broadcast(plan), F.col("source").eqNullSafe(F.col("of")))
+             .select("row", _copies(F.col("size"), recipe.get("most", 2)).alias("copies")).where("copies > 0"))
+    return taken.select("row", F.explode(F.sequence(F.lit(1), F.col("copies")))).select("row.*")
 
 
 def mix_sources_job(spark: SparkSession, tables_dir: str) -> DataFrame:
