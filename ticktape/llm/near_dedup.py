@@ -123,8 +123,10 @@ def _similar_sets(reps: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
     members = stored(linkable.where(_similar(F.col("shared"), F.col("n") + F.col("shared"), percent)).drop("own"), "near-members")
     signatures = reps.select("id", "signature")
 
-    # One pivot for each bucket, at random, so that a document meets different ones in its buckets.
-    pivots = members.groupBy("bucket").agg(F.min_by(F.struct("id", "n", "shared"), F.xxhash64("bucket", "id")).alias("y"))
+    # Two pivots for each bucket, at random, so that a document meets different ones in its buckets.
+    member, luck = F.struct("id", "n", "shared"), F.xxhash64("bucket", "id")
+    pivots = (members.groupBy("bucket").agg(F.array(F.min_by(member, luck), F.max_by(member, luck)).alias("both"))
+              .select("bucket", F.explode("both").alias("y")))
     stars = (members.alias("x").join(pivots, "bucket").where((F.col("x.id") != F.col("y.id")) & _possible(percent))
              .select(F.greatest("x.id", "y.id").alias("a"), F.least("x.id", "y.id").alias("b")).distinct())
     links = stored(_confirmed(stars, signatures, sets, percent), "near-links")
@@ -135,9 +137,12 @@ def _similar_sets(reps: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
     per_part = placed.groupBy("bucket", "component").count()
     largest = (per_part.groupBy("bucket").agg(F.max_by("component", F.struct("count", "component")).alias("largest"), F.count("*").alias("parts"))
                .where("parts > 1").select("bucket", "largest"))
-    apart = placed.join(largest, "bucket")
+    # A pair with several common buckets is compared in the first of them only.
+    apart = placed.join(largest, "bucket").join(reps.select("id", "bands"), "id")
     x, y = apart.where("component != largest").alias("x"), apart.alias("y")
-    crossing = (F.col("x.bucket") == F.col("y.bucket")) & (F.col("x.component") != F.col("y.component")) & _possible(percent)
+    crossing = ((F.col("x.bucket") == F.col("y.bucket")) & (F.col("x.component") != F.col("y.component")) & _possible(percent)
+                & ((F.col("y.component") == F.col("y.largest")) | (F.col("x.id") < F.col("y.id")))
+                & (F.array_min(F.array_intersect("x.bands", "y.bands")) == F.col("x.bucket")))
     rest = x.join(y, crossing).select(F.greatest("x.id", "y.id").alias("a"), F.least("x.id", "y.id").alias("b")).distinct()
     more = stored(_confirmed(rest.join(stars, ["a", "b"], "left_anti"), signatures, sets, percent), "near-links")
     return connected_components(merged.select(F.col("id").alias("a"), F.col("component").alias("b")).union(more))
