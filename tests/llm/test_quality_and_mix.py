@@ -24,16 +24,16 @@ def test_measures_and_base_rules(spark):
 def test_boilerplate_is_told_from_copies(spark):
     rng = random.Random(2)
     menu = [corpus.sentence(rng, 15) for _ in range(12)]
-    rows = [(i, "\n".join([*rng.sample(menu, 5), corpus.sentence(rng, 5)]), "shop") for i in range(200)]
-    rows += [(300 + i, "\n".join(rng.sample(menu, 5)) + "\n" + "\n".join(corpus.sentence(rng, 20) for _ in range(10)), "shop") for i in range(5)]
+    rows = [(i, "\n".join([*rng.sample(menu, 5), corpus.sentence(rng, 5)]), "shop") for i in range(400)]
+    rows += [(500 + i, "\n".join(rng.sample(menu, 5)) + "\n" + "\n".join(corpus.sentence(rng, 20) for _ in range(10)), "shop") for i in range(5)]
     story = [corpus.sentence(rng, 20) for _ in range(12)]
     for i in range(80):  # near copies: one line changed in each
         lines = list(story)
         lines[rng.randrange(12)] = corpus.sentence(rng, 20)
-        rows.append((400 + i, "\n".join(lines), "shop"))
+        rows.append((600 + i, "\n".join(lines), "shop"))
     kept = {r["doc_id"] for r in keep_good_documents(corpus.table(spark, rows)).collect()}
-    assert not any(i < 200 for i in kept), "documents that hold little but menu lines go"
-    assert kept == {i for i, _, _ in rows if i >= 200}
+    assert not any(i < 400 for i in kept), "documents that hold little but menu lines go"
+    assert kept == {i for i, _, _ in rows if i >= 400}
 
 
 def test_shares_stop_at_the_greatest_rate():
