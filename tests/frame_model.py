@@ -12,8 +12,8 @@ FIELDS_DEC = ["price", "last_size", "open_24h", "volume_24h", "low_24h", "high_2
               "volume_30d", "best_bid", "best_bid_size", "best_ask", "best_ask_size"]
 FIELDS_STR = ["product_id", "side"]
 ALL = FIELDS_INT + FIELDS_DEC + ["time"] + FIELDS_STR
-DEC = re.compile(r"^[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?$")
-ISO = re.compile(r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d{1,9})?(Z|[+-]\d{2}:\d{2})$")
+DEC = re.compile(r"^[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?")
+ISO = re.compile(r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d{1,9})?(Z|[+-]\d{2}:\d{2})")
 
 
 def decode(text: str):
@@ -39,7 +39,7 @@ def decode(text: str):
         if isinstance(v, bool):
             return None
         if isinstance(v, str):
-            if not DEC.match(v):
+            if not DEC.fullmatch(v):
                 return None
             v = float(v)
         elif isinstance(v, (int, float)):
@@ -50,7 +50,7 @@ def decode(text: str):
             return None
         out[k] = v
     t = obj["time"]
-    if not isinstance(t, str) or not ISO.match(t):
+    if not isinstance(t, str) or not ISO.fullmatch(t):
         return None
     frac = re.search(r"\.(\d+)", t)
     base = re.sub(r"\.\d+", "", t).replace("Z", "+00:00").replace(" ", "T")

@@ -294,3 +294,32 @@ def test_landed_text_round_trip(spark, sf001, tmp_path):
     root = str(tmp_path / "table")
     jobs._drain(jobs.start_ingest_ticks(streamed, root, str(tmp_path / "ck2")))
     assert_same_rows(spark_rows(jobs.TickTable(spark, root).ticks()), want, rel=0)
+
+
+# Made-up frames: text, is it a good ticker frame, kind. Each outcome is written by hand.
+STRICT = [
+    (_frame() + "\n", True, "ticker"),
+    ("\t" + _frame() + "\r\n", True, "ticker"),
+    (_frame() + _frame(), False, "not_json"),
+    (_frame() + ", " + _frame(), False, "not_json"),
+    (_frame() + "}", False, "not_json"),
+    (_frame() + " junk }", False, "not_json"),
+    (_frame().replace('"', "'"), False, "not_json"),
+    (_frame(price="1.5\n"), False, "ticker"),
+    (_frame(time="2026-03-02T00:02:51Z\n"), False, "ticker"),
+    (_frame()[:-1] + ', "price": "2"}', True, "ticker"),
+    ('{"type":"heartbeat"} xx', False, "not_json"),
+    ('{"type":"heartbeat"}\n', False, "heartbeat"),
+    ('{"type":5}', False, "no_type"),
+    ("[1, 2]", False, "not_object"),
+    ("1],[2", False, "not_json"),
+    ("", False, "not_json"),
+    (None, False, "not_json"),
+]
+
+
+def test_frames_are_judged_by_strict_json(spark):
+    frames = spark.createDataFrame([(i, t) for i, (t, _, _) in enumerate(STRICT)], "frame_no long, value string")
+    good = {r["frame_no"]: r["reason"] is None for r in decode_frames(frames).collect()}
+    kinds = {r["frame_no"]: r["kind"] for r in frame_kinds(frames).collect()}
+    assert [(t, good[i], kinds[i]) for i, (t, _, _) in enumerate(STRICT)] == STRICT

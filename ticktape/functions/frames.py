@@ -28,10 +28,10 @@ from ticktape.config import DECIMAL_FIELDS, INTEGER_FIELDS, STRING_FIELDS, TICK_
 
 # Quoted decimal numbers: optional sign, digits with an optional fraction, an
 # optional exponent. "NaN", "Infinity" and suffixed forms such as "1.5d" fail.
-DECIMAL_TEXT = r"^[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?$"
+DECIMAL_TEXT = r"^[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?\z"
 
 # ISO-8601 date and time with seconds, optional fraction and a zone.
-ISO_INSTANT = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d{1,9})?(Z|[+-]\d{2}:\d{2})$"
+ISO_INSTANT = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d{1,9})?(Z|[+-]\d{2}:\d{2})\z"
 
 ALLOWED_KEYS = ["type"] + TICK_COLUMNS
 
@@ -40,12 +40,21 @@ ALLOWED_KEYS = ["type"] + TICK_COLUMNS
 FIELDS_AS_VARIANT = T.StructType([T.StructField(n, T.VariantType()) for n in ALLOWED_KEYS])
 FIELDS_AS_TEXT = T.StructType([T.StructField(n, T.StringType()) for n in ALLOWED_KEYS])
 
+#: Parser options under which strings stand in double quotes only.
+STRICT = {"allowSingleQuotes": "false"}
+
 _NUMERIC_VARIANT = r"^(BIGINT|INT|SMALLINT|TINYINT|DOUBLE|FLOAT|DECIMAL\(\d+,\d+\))$"
 
 
-def field(v: Column, name: str) -> Column:
-    """The raw VARIANT of a top-level key: SQL NULL when absent."""
-    return F.try_variant_get(v, f"$.{name}", "variant")
+def is_json(text: Column) -> Column:
+    """True when the whole text is one valid JSON value.
+
+    The parsers stop after the first value, so the text is put inside an array
+    and inside an object: what follows a value breaks at least one of them.
+    """
+    in_array = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
+    in_object = F.from_json(F.concat(F.lit('{"f":'), text, F.lit("}")), "f string", STRICT)["f"].isNotNull()
+    return F.coalesce(in_array & (in_object | (F.trim(text) == "null")), F.lit(False))
 
 
 def variant_kind(x: Column) -> Column:
@@ -53,12 +62,6 @@ def variant_kind(x: Column) -> Column:
     return F.schema_of_variant(x)
 
 
-def is_object(kind: Column) -> Column:
-    """True for the kind of a JSON object."""
-    return kind.startswith("OBJECT")
-
-
-
 def string_value(text: Column, kind: Column) -> Column:
     """The text of a JSON string; NULL for any other JSON type."""
     return F.when(kind == "STRING", text)
@@ -92,7 +95,7 @@ def instant_value(text: Column, kind: Column) -> Column:
 
 
 def rejection_checks(keys: Column, field_kinds: dict[str, Column], type_text: Column,
-                     raw: Column, values: dict[str, Column]) -> list[tuple[str, Column]]:
+                     values: dict[str, Column]) -> list[tuple[str, Column]]:
     """The frame rules in order, as (label, broken) pairs.
 
     ``keys`` are the frame's top-level keys (NULL unless it is a JSON object),
@@ -105,7 +108,6 @@ def rejection_checks(keys: Column, field_kinds: dict[str, Column], type_text: Co
     explicit_null = F.greatest(*[F.coalesce(k == "VOID", F.lit(False)) for k in field_kinds.values()])
     checks: list[tuple[str, Column]] = [
         ("not a json object", keys.isNull()),
-        ("trailing text", ~F.rtrim(raw).endswith("}")),
         ("no type", ~present["type"]),
         ("not a ticker", F.coalesce(type_text, F.lit("")) != "ticker"),
         ("unknown key", F.size(F.array_distinct(keys)) > known),
@@ -144,12 +146,10 @@ def tick_row(values: dict[str, Column]) -> list[Column]:
     return cols
 
 
-def frame_kind(kind: Column, type_field: Column, type_kind: Column) -> Column:
+def frame_kind(valid: Column, keys: Column, type_text: Column) -> Column:
     """Message type of a frame, or no_type, not_object or not_json."""
-    type_text = F.when(type_kind == "STRING", F.try_variant_get(type_field, "$", "string"))
     return (
-        F.when(kind.isNull(), F.lit("not_json"))
-        .when(~is_object(kind), F.lit("not_object"))
-        .when(type_text.isNull(), F.lit("no_type"))
-        .otherwise(type_text)
+        F.when(~valid, F.lit("not_json"))
+        .when(keys.isNull(), F.lit("not_object"))
+        .otherwise(F.coalesce(type_text, F.lit("no_type")))
     )

@@ -10,29 +10,17 @@ to compile.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ticktape.config import DECIMAL_FIELDS, INTEGER_FIELDS, STRING_FIELDS, TICK_COLUMNS
 from ticktape.functions import frames as fx
 from ticktape.functions.time import utc_date
 
-_V = "_frame_variant"
-
-
-def _f(name: str) -> str:
-    return f"_f_{name}"
-
-
 def _k(name: str) -> str:
     return f"_k_{name}"
 
 
-def with_parsed(frames: DataFrame) -> DataFrame:
-    """Adds the frame parsed once as VARIANT; later expressions all read it."""
-    return frames.withColumn(_V, F.try_parse_json(F.col("value")))
-
-
 def decode_frames(frames: DataFrame) -> DataFrame:
     """Every input row, its columns kept, plus the 16 tick columns and ``reason``.
 
@@ -51,9 +39,9 @@ def decode_frames(frames: DataFrame) -> DataFrame:
     parsed = frames.select(
         *keep,
         F.struct(
-            F.json_object_keys(F.col("value")).alias("keys"),
-            F.from_json(F.col("value"), fx.FIELDS_AS_VARIANT).alias("fields"),
-            F.from_json(F.col("value"), fx.FIELDS_AS_TEXT).alias("text"),
+            F.when(fx.is_json(F.col("value")), F.json_object_keys(F.col("value"))).alias("keys"),
+            F.from_json(F.col("value"), fx.FIELDS_AS_VARIANT, fx.STRICT).alias("fields"),
+            F.from_json(F.col("value"), fx.FIELDS_AS_TEXT, fx.STRICT).alias("text"),
         ).alias("_p"),
     )
     p = F.col("_p")
@@ -84,7 +72,7 @@ def decode_frames(frames: DataFrame) -> DataFrame:
     for n in DECIMAL_FIELDS:
         values[n] = fx.finite(t[n])
     rules = fx.rejection_checks(
-        t["keys"], {n: t[_k(n)] for n in fx.ALLOWED_KEYS}, t["type"], F.col("value"), values,
+        t["keys"], {n: t[_k(n)] for n in fx.ALLOWED_KEYS}, t["type"], values,
     )
     # The rules are evaluated into a struct of flags first, so that each is its
     # own small expression and the choice of the first broken rule stays small.
@@ -123,20 +111,13 @@ def frame_kinds(frames: DataFrame, with_product: bool = False) -> DataFrame:
     With ``with_product`` also adds ``product``: the string ``product_id`` of a
     JSON object frame, else NULL.
     """
-    v = F.col(_V)
-    extra = ["product_id"] if with_product else []
-    staged = with_parsed(frames).select(
-        *frames.columns, fx.variant_kind(v).alias("_kind"), fx.field(v, "type").alias("_t"),
-        *[fx.field(v, n).alias(_f(n)) for n in extra],
-    )
-    staged = staged.select(
-        "*", fx.variant_kind(F.col("_t")).alias("_tk"), *[fx.variant_kind(F.col(_f(n))).alias(_k(n)) for n in extra]
-    )
-    product = []
-    if with_product:
-        text = F.try_variant_get(F.col(_f("product_id")), "$", "string")
-        product = [F.when(fx.is_object(F.col("_kind")), fx.string_value(text, F.col(_k("product_id"))))
-                   .alias("product")]
-    return staged.select(
-        *frames.columns, fx.frame_kind(F.col("_kind"), F.col("_t"), F.col("_tk")).alias("kind"), *product
-    )
+    fields = F.from_json(F.col("value"), "type variant, product_id variant", fx.STRICT)
+    parsed = frames.select(*frames.columns, F.struct(
+        fx.is_json(F.col("value")).alias("valid"), F.json_object_keys(F.col("value")).alias("keys"), fields.alias("f")).alias("_p"))
+
+    def text(name: str) -> Column:
+        value = F.col(f"_p.f.{name}")
+        return fx.string_value(F.try_variant_get(value, "$", "string"), fx.variant_kind(value))
+
+    product = [F.when(F.col("_p.valid") & F.col("_p.keys").isNotNull(), text("product_id")).alias("product")] if with_product else []
+    return parsed.select(*frames.columns, fx.frame_kind(F.col("_p.valid"), F.col("_p.keys"), text("type")).alias("kind"), *product)

@@ -49,21 +49,7 @@ def read_ticks(
 
 def read_frames(spark: SparkSession, path: str) -> DataFrame:
     """Landed feed frames: frame_no, received_at, landed_file, value."""
-    return spread_small(spark.read.parquet(path).select([f.name for f in FRAME_SCHEMA.fields]))
-
-
-def spread_small(df: DataFrame) -> DataFrame:
-    """Spreads a scan of fewer splits than the cluster has cores over all cores.
-
-    Frame decoding costs far more per row than reading, so a table stored as
-    one or two row groups would otherwise decode in one or two tasks. A large
-    table already has more splits than cores and is returned unchanged, so
-    the raw text is never shuffled at scale.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.isStreaming or df.rdd.getNumPartitions() >= cores:
-        return df
-    return df.repartition(cores)
+    return spark.read.parquet(path).select([f.name for f in FRAME_SCHEMA.fields])
 
 
 def read_partials(spark: SparkSession, path: str) -> DataFrame:
@@ -80,15 +66,20 @@ def stream_table(
     path: str,
     schema: T.StructType,
     max_files_per_trigger: int | None = None,
+    max_bytes_per_trigger: int | None = None,
 ) -> DataFrame:
     """A streaming read of a Parquet dataset that picks up new files as they land.
 
+    A batch takes files up to a number or up to a total size in bytes, not both.
+
     A path naming one file streams that file from its folder, through a file
     name filter, since the file source watches folders.
     """
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    if max_bytes_per_trigger:
+        reader = reader.option("maxBytesPerTrigger", max_bytes_per_trigger)
     if is_file(spark, path):
         p = hadoop_path(spark, path)
         reader = reader.option("pathGlobFilter", p.getName())
