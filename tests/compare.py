@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-TABLES = ["ticker", "feed_frames", "minute_partials", "feed_subscriptions"]
+TABLES = ["ticker", "feed_frames", "minute_partials", "feed_subscriptions", "feed_messages"]
 
 
 def duck(tables_dir: str) -> duckdb.DuckDBPyConnection:

@@ -2,9 +2,11 @@
 
 A spine is generated in two levels: one row per day-sized chunk, then one row
 per bucket inside each chunk, so no task ever builds an array longer than a
-day of buckets. A spine per key (product) also spreads its chunks over tasks
-with a shuffle, since its size grows with the number of keys. Bounds are Columns, so they may
-be literals or lazily evaluated scalar subqueries over the data.
+day of buckets. A single spine deals its chunks in turn to a fixed number of
+rows, which Spark spreads over tasks without a shuffle. A spine per key
+(product) spreads its chunks with a shuffle, since its size grows with the
+number of keys. Bounds are Columns, so they may be literals or lazily evaluated
+scalar subqueries over the data.
 """
 
 from __future__ import annotations
@@ -15,6 +17,8 @@ from pyspark.sql import functions as F
 from ticktape.config import DAY
 
 _US = 1_000_000
+#: Rows that share the chunks of a single spine.
+_LANES = 1024
 
 
 def time_spine(
@@ -33,20 +37,18 @@ def time_spine(
     """
     step = step_seconds * _US
     chunk = step * max(1, DAY // step_seconds)
-    base = keys if keys is not None else spark.range(1).select()
-    key_cols = list(base.columns)
+    key_cols = list(keys.columns) if keys is not None else []
+    base, lane, lanes = (keys, F.lit(0), 1) if keys is not None else (spark.range(_LANES), F.col("id"), _LANES)
     # Each bound is evaluated once into a column, then used as often as needed.
-    bounds = base.select(*key_cols, lo_us.cast("long").alias("_lo"), hi_us.cast("long").alias("_hi"))
+    first = lo_us.cast("long") + lane * F.lit(chunk).cast("long")
+    bounds = base.select(*key_cols, first.alias("_lo"), hi_us.cast("long").alias("_hi"))
     lo, hi = F.col("_lo"), F.col("_hi")
     chunks = bounds.select(
         *key_cols,
-        F.explode(F.when(lo < hi, F.sequence(lo, hi - 1, F.lit(chunk).cast("long")))).alias("_chunk"),
+        F.explode(F.when(lo < hi, F.sequence(lo, hi - 1, F.lit(chunk * lanes).cast("long")))).alias("_chunk"),
         hi,
     )
     if key_cols:
-        # A spine per key grows with the number of keys: spread its chunks.
-        # A single spine is bounded by its time range (a year of minutes is
-        # about half a million rows) and is expanded where it stands.
         chunks = chunks.repartition(*key_cols, "_chunk")
     # The last point of a chunk is the last step boundary below the chunk's end
     # or ``hi``, which need not lie on a step boundary itself.

@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from ticktape.config import ACCEPTED_SIDES, DEFAULT_AS_OF, FIVE_MINUTES, MINUTE, STAGED_COLUMNS, TICK_COLUMNS
 from ticktape.functions.numeric import clean, sum_or_zero
-from ticktape.functions.time import floor_micros, floor_to, micros_literal
+from ticktape.functions.time import floor_to
 from ticktape.operators import quality as q
 from ticktape.operators.bars import BAR_COLUMNS, MART_COLUMNS
 from ticktape.plans.common import as_of_micros
+from ticktape.plans.market import minute_bars, vwap_mart
 from ticktape.plans.monitoring import distinct_partials
 from ticktape.sources.tables import read_partials, read_ticks, table_path
 
@@ -84,7 +85,6 @@ def column_checks(ticks: DataFrame, staged: DataFrame | None, bars: DataFrame, m
 
 
 def quality_report_job(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
-    from ticktape.plans.market import minute_bars, vwap_mart
     from ticktape.streaming.rollups import maintained_minute_bars_batch
 
     us = as_of_micros(as_of)
@@ -126,22 +126,8 @@ def _disagree(trades_a, trades_b, volume_a, volume_b):
 
 
 def reconcile_vwap(ticks: DataFrame, as_of_us: int) -> DataFrame:
-    """``reconcile_mart`` against the mart rebuilt from the same ticks, in one pass.
-
-    Mart sums and control totals of a bucket come from the same rows, so both
-    are computed in one aggregation; empty spine buckets cannot disagree.
-    """
-    hi = floor_micros(as_of_us, MINUTE)
-    rows = ticks.select(floor_to("time", FIVE_MINUTES).alias("minute"), "last_size", "price").where(
-        F.col("minute") < micros_literal(hi)
-    )
-    agg = rows.groupBy("minute").agg(
-        sum_or_zero(clean("last_size")).alias("total_volume"),
-        F.count_if(clean("last_size") > 0).alias("num_trades"),
-        F.coalesce(F.sum("last_size"), F.lit(0.0)).alias("control_volume"),
-        F.count(F.lit(1)).alias("control_trades"),
-    )
-    return agg.where(_disagree("num_trades", "control_trades", "total_volume", "control_volume"))
+    """``reconcile_mart`` for a mart built from the same ticks."""
+    return reconcile_mart(vwap_mart(ticks, as_of_us), ticks, as_of_us)
 
 
 def reconcile_vwap_job(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:

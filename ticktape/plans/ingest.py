@@ -18,6 +18,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ticktape.config import TICK_COLUMNS, TICK_SCHEMA
 from ticktape.operators.decode import decode_frames, good_ticks, rejected, with_trade_date
@@ -63,7 +64,9 @@ def loaded_ticks(spark: SparkSession, root: str) -> DataFrame:
     done = _loads(spark, root)
     if not done:
         return spark.createDataFrame([], TICK_SCHEMA)
-    return spark.read.parquet(f"{root}/ticks").where(F.col("load_id").isin(done)).select(*TICK_COLUMNS)
+    schema = T.StructType([*TICK_SCHEMA.fields, T.StructField("load_id", T.LongType())])
+    stored = spark.read.schema(schema).parquet(f"{root}/ticks")
+    return stored.where(F.col("load_id").isin(done)).select(*TICK_COLUMNS)
 
 
 def quarantined(spark: SparkSession, root: str) -> DataFrame:

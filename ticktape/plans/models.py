@@ -13,12 +13,12 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ticktape.config import DEFAULT_AS_OF, FIVE_MINUTES, MINUTE, STAGED_COLUMNS
+from ticktape.config import DEFAULT_AS_OF, FIVE_MINUTES, MINUTE, STAGED_COLUMNS, TICK_SCHEMA
 from ticktape.functions.time import floor_micros, floor_to, micros_literal
 from ticktape.operators.bars import bar_aggs, fill_aggregate, resum_aggs, with_vwap
 from ticktape.operators.decode import with_trade_date
 from ticktape.operators.spine import time_spine
-from ticktape.plans.common import as_of_micros, lazy_min_micros
+from ticktape.plans.common import as_of_micros, lazy_min_micros, lazy_range_micros
 from ticktape.plans.market import minute_bars, vwap_mart
 from ticktape.sources import storage
 from ticktape.sources.tables import read_ticks, table_path
@@ -99,7 +99,7 @@ def rewrite_tick_table(ticks: DataFrame, root: str) -> str:
 def rewrite_tick_table_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     root = out_dir or storage.new_state_dir(spark, "ticker")
     path = rewrite_tick_table(read_ticks(spark, table_path(tables_dir, "ticker")), root)
-    return read_ticks(spark, path)
+    return read_ticks(spark, path, schema=TICK_SCHEMA)
 
 
 def build_all_models_job(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF,
@@ -147,6 +147,10 @@ def _mart_from_spine(ticks: DataFrame, spine: DataFrame, as_of_us: int) -> DataF
 
 # Merging late ticks into a stored mart -----------------------------------------------
 
+_MART_SCHEMA = ("minute timestamp, total_volume double, total_volume_price double, vwap double, num_trades long, "
+                "mart_date date")
+
+
 def mart_date(col: str = "minute"):
     from ticktape.functions.time import utc_date
 
@@ -168,19 +172,22 @@ def merge_ticks_into_mart(spark: SparkSession, root: str, new_ticks: DataFrame,
     buckets they touch; vwap is derived again from the sums. Only the date
     partitions holding touched buckets are rewritten (dynamic partition
     overwrite), and rows of those dates that gain no tick are written back
-    unchanged. If new ticks predate the stored mart, its spine is extended
-    back with zero rows. The affected rows are checkpointed before the
+    unchanged. Zero rows extend the spine back to new ticks that predate the
+    stored mart, and on to ``as_of``. ``new_ticks`` must hold every tick that
+    the stored mart lacks. The affected rows are checkpointed before the
     overwrite, because a job may not read the files it replaces.
     """
     storage.state_root(spark)
     hi = floor_micros(as_of_us, MINUTE)
-    stored = spark.read.parquet(root)
+    stored = spark.read.schema(_MART_SCHEMA).parquet(root)
     delta = new_ticks.where(F.col("time") <= micros_literal(as_of_us)).select(
         floor_to("time", FIVE_MINUTES).alias("minute"), "last_size", "price"
     ).where(F.col("minute") < micros_literal(hi)).groupBy("minute").agg(*bar_aggs())
-    stored_lo = lazy_min_micros(stored, F.col("minute"))
+    stored_lo, stored_hi = lazy_range_micros(stored, F.col("minute"), FIVE_MINUTES)
     delta_lo = lazy_min_micros(delta, F.col("minute"))
-    extension = time_spine(spark, delta_lo, F.coalesce(stored_lo, F.lit(hi)), FIVE_MINUTES, "minute")
+    before = time_spine(spark, delta_lo, F.coalesce(stored_lo, F.lit(hi)), FIVE_MINUTES, "minute")
+    after = time_spine(spark, stored_hi, F.lit(hi), FIVE_MINUTES, "minute")
+    extension = before.unionByName(after)
     touched = delta.select(mart_date().alias("mart_date")).unionByName(
         extension.select(mart_date().alias("mart_date"))).distinct()
     base = stored.join(touched, "mart_date", "left_semi").select("minute", "total_volume", "total_volume_price",
@@ -192,7 +199,7 @@ def merge_ticks_into_mart(spark: SparkSession, root: str, new_ticks: DataFrame,
     merged = merged.withColumn("mart_date", mart_date()).checkpoint()
     (merged.hint("rebalance", "mart_date").sortWithinPartitions("minute").write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy("mart_date").parquet(root))
-    return spark.read.parquet(root).select("minute", "total_volume", "total_volume_price", "vwap", "num_trades")
+    return spark.read.schema(_MART_SCHEMA).parquet(root).drop("mart_date")
 
 
 def merge_late_ticks_into_mart_job(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF,

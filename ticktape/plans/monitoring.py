@@ -202,3 +202,24 @@ def trade_id_gaps(ticks: DataFrame) -> DataFrame:
 def trade_id_gaps_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return trade_id_gaps(read_ticks(spark, table_path(tables_dir, "ticker")))
 
+
+def sequence_gaps(messages: DataFrame) -> DataFrame:
+    """Message numbers that a product's feed skipped, and when the feed resumed after them.
+
+    Messages that came late or more than once leave no gap; those without a
+    product or a number are ignored.
+    """
+    numbered = messages.where(F.col("product_id").isNotNull())
+    gaps = consecutive_gaps(numbered, ["product_id"], "sequence", first="received_at")
+    return gaps.select(
+        "product_id",
+        F.col("prev").alias("prev_sequence"),
+        F.col("next").alias("next_sequence"),
+        (F.col("next") - F.col("prev") - 1).alias("missing"),
+        F.col("received_at").alias("resumed_at"),
+    )
+
+
+def sequence_gaps_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return sequence_gaps(spark.read.parquet(table_path(tables_dir, "feed_messages")))
+

@@ -28,13 +28,17 @@ def read_ticks(
     path: str,
     since_us: int | None = None,
     until_us: int | None = None,
+    schema: T.StructType | None = None,
 ) -> DataFrame:
     """Tick rows, optionally limited to ``since_us <= time <= until_us``.
 
+    Pass ``schema`` for a partitioned table that may be empty: it then has no
+    file to take the schema from.
+
     The bounds go to the scan twice: as Parquet row-group filters on ``time``
     and, for a date-partitioned table, as a partition filter on ``trade_date``.
     """
-    df = spark.read.parquet(path)
+    df = (spark.read.schema(schema) if schema else spark.read).parquet(path)
     if "trade_date" in df.columns:
         if since_us is not None:
             df = df.where(F.col("trade_date") >= F.date_from_unix_date(F.lit(since_us // _DAY_US)))
