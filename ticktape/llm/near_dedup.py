@@ -4,7 +4,7 @@ Documents with equal sets are one class and only its representative is
 compared. Within a band's bucket every member is first compared with one pivot;
 once the confirmed links have merged what belongs together, members of
 different components are compared with each other as far as a link is still
-possible. Two bounds need no look at the sets: shingles that occur in no other
+possible, without handing on the pairs that fail. Two bounds need no look at the sets: shingles that occur in no other
 candidate cannot be shared, and signatures that agree in too few places rule a
 link out.
 """
@@ -14,11 +14,9 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType
 
 from ticktape.llm import bloom
 from ticktape.llm.common import documents, stored
@@ -28,13 +26,15 @@ from ticktape.llm.shingles import mix, shingle_sets
 #: A pair at a similarity of 0.85 shares no band with a probability of about 1e-6.
 BANDS, ROWS = 36, 7
 HASHES = BANDS * ROWS
+#: A signature keeps one byte of each minimum, eight to a long.
+LONGS = -(-HASHES // 8)
 
 _rng = np.random.default_rng(7)
 _FACTOR = _rng.integers(1, 1 << 63, HASHES, dtype=np.uint64)[:, None] * np.uint64(2) + np.uint64(1)
 _SHIFT = _rng.integers(0, 1 << 63, HASHES, dtype=np.uint64)[:, None]
 _BAND = mix(np.arange(1, HASHES + 1, dtype=np.uint64)).reshape(BANDS, ROWS) | np.uint64(1)
 
-_SKETCH = "doc_id long, n_shingles long, set_a long, set_b long, bands array<long>, signature binary"
+_SKETCH = "doc_id long, n_shingles long, set_a long, set_b long, bands array<long>, signature array<long>"
 
 
 def minima(shingles: np.ndarray) -> np.ndarray:
@@ -49,19 +49,18 @@ def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         rows = batch.num_rows
         sizes, keys = np.zeros(rows, np.int64), np.zeros((2, rows), np.uint64)
-        bands, signatures = np.zeros((rows, BANDS), np.uint64), np.zeros((rows, HASHES), np.uint8)
+        bands, signatures = np.zeros((rows, BANDS), np.uint64), np.zeros((rows, 8 * LONGS), np.uint8)
         for i, s in enumerate(shingle_sets(batch.column(1))):
             sizes[i] = len(s)
             if len(s):
                 least = minima(s)
                 keys[0, i], keys[1, i] = s.sum(dtype=np.uint64), mix(s).sum(dtype=np.uint64)
                 bands[i] = mix((least.reshape(BANDS, ROWS) * _BAND).sum(axis=1, dtype=np.uint64))
-                signatures[i] = (least >> np.uint64(20)) & np.uint64(255)
-        offsets = pa.array(np.arange(0, rows * BANDS + 1, BANDS, dtype=np.int32))
+                signatures[i, :HASHES] = (least >> np.uint64(20)) & np.uint64(255)
+        lists = [pa.ListArray.from_arrays(pa.array(np.arange(rows + 1, dtype=np.int32) * x.shape[1]), pa.array(x.reshape(-1)))
+                 for x in (bands.view(np.int64), signatures.view(np.int64))]
         yield pa.RecordBatch.from_arrays([
-            batch.column(0), pa.array(sizes), pa.array(keys[0].view(np.int64)), pa.array(keys[1].view(np.int64)),
-            pa.ListArray.from_arrays(offsets, pa.array(bands.reshape(-1).view(np.int64))),
-            pa.array([x.tobytes() for x in signatures], pa.binary())],
+            batch.column(0), pa.array(sizes), pa.array(keys[0].view(np.int64)), pa.array(keys[1].view(np.int64)), *lists],
             ["doc_id", "n_shingles", "set_a", "set_b", "bands", "signature"])
 
 
@@ -89,19 +88,25 @@ def _possible(percent: int) -> Column:
     return _similar(F.least("x.shared", "y.shared"), F.col("x.n") + F.col("y.n"), percent)
 
 
-@F.pandas_udf(DoubleType())
-def _agreement(a: pd.Series, b: pd.Series) -> pd.Series:
-    """Share of places in which two signatures agree."""
-    x, y = (np.frombuffer(b"".join(s), np.uint8).reshape(len(s), HASHES) for s in (a, b))
-    return pd.Series((x == y).mean(axis=1))
+def _likely(a: Column, b: Column, percent: int) -> Column:
+    """Do two signatures agree in enough places for a link?
+
+    At the least similarity, fewer places agree about once in a million pairs.
+    """
+    def differing(x: Column) -> Column:
+        for bits in (4, 2, 1):  # gathers each byte's bits in its lowest one
+            x = x.bitwiseOR(F.shiftrightunsigned(x, bits))
+        return F.bit_count(x.bitwiseAND(F.lit(0x0101010101010101)))
+
+    places = F.aggregate(F.zip_with(a, b, lambda x, y: differing(x.bitwiseXOR(y))), F.lit(0), lambda n, d: n + d)
+    return places <= int((1.11 - percent / 100) * HASHES)
 
 
 def _confirmed(pairs: DataFrame, signatures: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs (a, b) whose full sets are similar enough."""
     left = signatures.select(F.col("id").alias("a"), F.col("signature").alias("sa"))
     right = signatures.select(F.col("id").alias("b"), F.col("signature").alias("sb"))
-    # At the least similarity, fewer places agree than this about once in a million pairs.
-    likely = pairs.join(left, "a").join(right, "b").where(_agreement("sa", "sb") >= percent / 100 - 0.11).select("a", "b")
+    likely = pairs.join(left, "a").join(right, "b").where(_likely(F.col("sa"), F.col("sb"), percent)).select("a", "b")
     left = sets.select(F.col("id").alias("a"), F.col("shingles").alias("xs"))
     right = sets.select(F.col("id").alias("b"), F.col("shingles").alias("ys"))
     shared, total = F.size(F.array_intersect("xs", "ys")), F.size("xs") + F.size("ys")
@@ -123,8 +128,8 @@ def _similar_sets(reps: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
     members = stored(linkable.where(_similar(F.col("shared"), F.col("n") + F.col("shared"), percent)).drop("own"), "near-members")
     signatures = reps.select("id", "signature")
 
-    # Two pivots for each bucket, at random, so that a document meets different ones in its buckets.
-    member, luck = F.struct("id", "n", "shared"), F.xxhash64("bucket", "id")
+    # Two pivots for each bucket, the ends of one random order, so that a group of copies meets the same few in all its buckets.
+    member, luck = F.struct("id", "n", "shared"), F.xxhash64("id")
     pivots = (members.groupBy("bucket").agg(F.array(F.min_by(member, luck), F.max_by(member, luck)).alias("both"))
               .select("bucket", F.explode("both").alias("y")))
     stars = (members.alias("x").join(pivots, "bucket").where((F.col("x.id") != F.col("y.id")) & _possible(percent))
@@ -137,14 +142,15 @@ def _similar_sets(reps: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
     per_part = placed.groupBy("bucket", "component").count()
     largest = (per_part.groupBy("bucket").agg(F.max_by("component", F.struct("count", "component")).alias("largest"), F.count("*").alias("parts"))
                .where("parts > 1").select("bucket", "largest"))
-    # A pair with several common buckets is compared in the first of them only.
-    apart = placed.join(largest, "bucket").join(reps.select("id", "bands"), "id")
+    # A pair with several common buckets is compared in the first of them only, and on the spot: only links leave the join.
+    apart = placed.join(largest, "bucket").join(reps.select("id", "bands", "signature"), "id").join(sets, "id")
     x, y = apart.where("component != largest").alias("x"), apart.alias("y")
     crossing = ((F.col("x.bucket") == F.col("y.bucket")) & (F.col("x.component") != F.col("y.component")) & _possible(percent)
                 & ((F.col("y.component") == F.col("y.largest")) | (F.col("x.id") < F.col("y.id")))
-                & (F.array_min(F.array_intersect("x.bands", "y.bands")) == F.col("x.bucket")))
-    rest = x.join(y, crossing).select(F.greatest("x.id", "y.id").alias("a"), F.least("x.id", "y.id").alias("b")).distinct()
-    more = stored(_confirmed(rest.join(stars, ["a", "b"], "left_anti"), signatures, sets, percent), "near-links")
+                & _likely(F.col("x.signature"), F.col("y.signature"), percent)
+                & (F.array_min(F.array_intersect("x.bands", "y.bands")) == F.col("x.bucket"))
+                & _similar(F.size(F.array_intersect("x.shingles", "y.shingles")), F.col("x.n") + F.col("y.n"), percent))
+    more = stored(x.join(y, crossing).select(F.col("x.id").alias("a"), F.col("y.id").alias("b")), "near-links")
     return connected_components(merged.select(F.col("id").alias("a"), F.col("component").alias("b")).union(more))
 
 
