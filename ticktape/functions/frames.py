@@ -110,15 +110,15 @@ def rejection_checks(keys: Column, field_kinds: dict[str, Column], type_text: Co
         ("not a json object", keys.isNull()),
         ("no type", ~present["type"]),
         ("not a ticker", F.coalesce(type_text, F.lit("")) != "ticker"),
-        ("unknown key", F.size(F.array_distinct(keys)) > known),
-        ("null field", explicit_null),
         ("missing time", ~present["time"]),
+        ("null field", explicit_null),
     ]
     for name in TICK_COLUMNS:
         bad = present[name] & values[name].isNull()
         if name in INTEGER_FIELDS:
             bad = present[name] & F.coalesce(values[name] < 0, F.lit(True))
         checks.append((f"bad {name}", bad))
+    checks.append(("unknown key", F.size(F.array_distinct(keys)) > known))
     return checks
 
 

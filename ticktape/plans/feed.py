@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ticktape.config import CHANNEL_TYPES, DEFAULT_AS_OF, HOUR, MINUTE
+from ticktape.functions.frames import is_json
 from ticktape.functions.time import epoch_micros, floor_to, micros_literal
 from ticktape.operators.bars import fill_aggregate
 from ticktape.operators.decode import decode_frames, frame_kinds, good_ticks, rejected
@@ -37,6 +38,31 @@ def rejected_frames_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rejected(decode_frames(frames_job_input(spark, tables_dir)))
 
 
+def frame_quarantine_summary(frames: DataFrame) -> DataFrame:
+    """Rejected frames per landing file and kind of fault, with the first frame to look up.
+
+    Shows which collector or file needs attention. Each frame counts under the
+    first fault that applies; repeated deliveries count each time.
+    """
+    reason = F.col("reason")
+    fault = (
+        F.when(reason == "not a json object", F.when(is_json(F.col("value")), "not_object").otherwise("not_json"))
+        .when(reason == "no type", "no_type")
+        .when(reason == "not a ticker", "not_ticker")
+        .when(reason == "missing time", "no_time")
+        .when(reason == "null field", "null_value")
+        .when(reason == "unknown key", "unknown_key")
+        .otherwise("bad_value")
+    )
+    refused = decode_frames(frames).where(reason.isNotNull()).select("landed_file", fault.alias("reason"), "frame_no")
+    return refused.groupBy("landed_file", "reason").agg(
+        F.count(F.lit(1)).alias("frames"), F.min("frame_no").alias("first_frame_no"))
+
+
+def frame_quarantine_summary_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return frame_quarantine_summary(frames_job_input(spark, tables_dir))
+
+
 def frame_ticks(frames: DataFrame, as_of_us: int | None = None) -> DataFrame:
     """Ticks of the good frames, repeated deliveries kept; optionally up to as_of."""
     ticks = good_ticks(decode_frames(frames))
