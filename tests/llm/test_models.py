@@ -13,7 +13,7 @@ import numpy as np
 
 from ticktape.llm.language_id import LanguageModel, identify_languages
 from ticktape.llm.personal_data import find_personal_data
-from ticktape.llm.pitman_yor import Predictions, root_predictions, sample_subtree, seat
+from ticktape.llm.pitman_yor import pair_predictions, sample_restaurants, seat
 from ticktape.llm.text_scores import score_documents
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -56,15 +56,24 @@ def test_scores(spark):
     assert [r["n_known"] for r in alone] == [0, 0, 0] and all(r["base_score"] == 0 or r["train_tokens"] == 0 for r in alone)
 
 
+def test_every_sequence_counts_however_few_are_shared(spark):
+    rng = random.Random(6)
+    docs = corpus.table(spark, [(i, corpus.sentence(rng, 30), "a") for i in range(40)])
+    training = docs.where("doc_id % 4 > 0")
+    few, all_of_them = ({r["doc_id"]: r["score"] for r in score_documents(docs, training, **limit).collect()} for limit in ({"max_sequences": 20}, {}))
+    assert few.keys() == all_of_them.keys() and all(math.isclose(few[i], s, rel_tol=1e-9) for i, s in all_of_them.items())
+
+
 def test_predictions_of_every_context_sum_to_one():
     rng = np.random.default_rng(1)
-    codes = np.unique((rng.integers(97, 100, (500, 5)) * (1 << np.arange(32, -1, -8))).sum(axis=1) & ~(255 << 8) | (98 << 8))
-    root = root_predictions(np.bincount(rng.integers(97, 110, 100), minlength=256))
-    model, tables = sample_subtree(codes, rng.integers(1, 1000, len(codes)), root)
-    predictions = Predictions(model["key"].to_numpy(), model["value"].to_numpy(), root)
-    assert tables.sum() > 0 and abs(root.sum() - 1) < 1e-9
-    for context in np.unique(codes >> 8)[:20]:
-        assert abs((10 ** predictions.logs_of((context << 8) + np.arange(256))).sum() - 1) < 0.05
+    above = pair_predictions(rng.integers(0, 3, 1 << 16) * (rng.random(1 << 16) < 0.01))
+    assert np.allclose(above.reshape(256, 256).sum(axis=1), 1)
+    contexts = np.unique((rng.integers(97, 100, (50, 6)) * (1 << np.arange(40, -1, -8))).sum(axis=1))
+    codes = ((contexts << 8)[:, None] + np.arange(256)).ravel()
+    counts = rng.integers(1, 1000, len(codes)) * (rng.random(len(codes)) < 0.05)
+    predictions, tables = sample_restaurants(codes, counts, above)
+    assert tables.sum() > 0 and (predictions > 0).all()
+    assert np.allclose(predictions.reshape(-1, 256).sum(axis=1), 1)
 
 
 def test_tables_follow_the_seating_rule():
