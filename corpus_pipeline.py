@@ -4,7 +4,7 @@ Each stage takes the documents that the one before it kept:
 
 1. quality rules: documents that fail them go;
 2. exact duplicates: one document of each text stays;
-3. near duplicates: one document of each group stays;
+3. near duplicates: one document of each group stays, linked from a similarity of 80 % on;
 4. source mix: documents are left out or repeated until each source has its share;
 5. tokens: every document is encoded.
 """
@@ -34,7 +34,7 @@ def exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    return drop_near_duplicates(docs)
+    return drop_near_duplicates(docs, percent=80)
 
 
 def source_mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -7,11 +7,12 @@ import random
 import re
 
 import corpus
+import corpus_pipeline
 import pytest
 
 from ticktape.llm.components import connected_components
 from ticktape.llm.exact_dedup import drop_exact_duplicates, exact_duplicates
-from ticktape.llm.near_dedup import drop_near_duplicates, near_duplicates
+from ticktape.llm.near_dedup import banding, drop_near_duplicates, near_duplicates
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -70,6 +71,23 @@ def test_near_duplicates(spark):
     assert {r["doc_id"] for r in kept} == {i for i in sets if least[i] == i}
 
 
+def test_training_data_holds_no_copies_from_80_percent_on(spark):
+    rng = random.Random(8)
+    words = corpus.sentence(rng, 204, "abcdefghijklmnop").split()
+    edited = [*words[:182], *corpus.sentence(rng, 22, "qrstuvwxyz").split()]
+    rows = [(1, " ".join(words), "a"), (2, " ".join(edited), "a"), (3, corpus.sentence(rng, 200), "a")]
+    a, b = shingles(rows[0][1]), shingles(rows[1][1])
+    assert 0.80 <= len(a & b) / len(a | b) < 0.85
+    kept = dict(corpus_pipeline.STAGES)["near_copies"](spark, corpus.table(spark, rows), "")
+    assert {r["doc_id"] for r in kept.collect()} == {1, 3}
+
+
+@pytest.mark.parametrize("percent", [30, 50, 70, 80, 85, 95, 100])
+def test_bands_find_pairs_at_the_least_similarity(percent):
+    bands, rows = banding(percent)
+    assert (1 - (percent / 100) ** rows) ** bands <= 1.01e-6
+
+
 def test_components_of_a_long_path(spark):
     ids = list(range(60))
     random.Random(1).shuffle(ids)

@@ -11,7 +11,8 @@ link out.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import math
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -23,45 +24,51 @@ from ticktape.llm.common import documents, stored
 from ticktape.llm.components import connected_components
 from ticktape.llm.shingles import mix, shingle_sets
 
-#: A pair at a similarity of 0.85 shares no band with a probability of about 1e-6.
-BANDS, ROWS = 36, 7
-HASHES = BANDS * ROWS
-#: A signature keeps one byte of each minimum, eight to a long.
-LONGS = -(-HASHES // 8)
-
-_rng = np.random.default_rng(7)
-_FACTOR = _rng.integers(1, 1 << 63, HASHES, dtype=np.uint64)[:, None] * np.uint64(2) + np.uint64(1)
-_SHIFT = _rng.integers(0, 1 << 63, HASHES, dtype=np.uint64)[:, None]
-_BAND = mix(np.arange(1, HASHES + 1, dtype=np.uint64)).reshape(BANDS, ROWS) | np.uint64(1)
-
 _SKETCH = "doc_id long, n_shingles long, set_a long, set_b long, bands array<long>, signature array<long>"
 
 
-def minima(shingles: np.ndarray) -> np.ndarray:
-    """The smallest value of each universal hash function over a set."""
-    least = np.full(HASHES, np.iinfo(np.uint64).max, np.uint64)
-    for at in range(0, len(shingles), 1024):
-        np.minimum(least, (_FACTOR * shingles[at:at + 1024] + _SHIFT).min(axis=1), out=least)
-    return least
-
-
-def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        rows = batch.num_rows
-        sizes, keys = np.zeros(rows, np.int64), np.zeros((2, rows), np.uint64)
-        bands, signatures = np.zeros((rows, BANDS), np.uint64), np.zeros((rows, 8 * LONGS), np.uint8)
-        for i, s in enumerate(shingle_sets(batch.column(1))):
-            sizes[i] = len(s)
-            if len(s):
-                least = minima(s)
-                keys[0, i], keys[1, i] = s.sum(dtype=np.uint64), mix(s).sum(dtype=np.uint64)
-                bands[i] = mix((least.reshape(BANDS, ROWS) * _BAND).sum(axis=1, dtype=np.uint64))
-                signatures[i, :HASHES] = (least >> np.uint64(20)) & np.uint64(255)
-        lists = [pa.ListArray.from_arrays(pa.array(np.arange(rows + 1, dtype=np.int32) * x.shape[1]), pa.array(x.reshape(-1)))
-                 for x in (bands.view(np.int64), signatures.view(np.int64))]
-        yield pa.RecordBatch.from_arrays([
-            batch.column(0), pa.array(sizes), pa.array(keys[0].view(np.int64)), pa.array(keys[1].view(np.int64)), *lists],
-            ["doc_id", "n_shingles", "set_a", "set_b", "bands", "signature"])
+def banding(percent: int) -> tuple[int, int]:
+    """Bands and rows of a signature: a pair at the least similarity shares no band with a probability of about 1e-6."""
+    least = min(percent, 99) / 100
+    rows = max(1, min(7, int(math.log(0.32) / math.log(least))))
+    return math.ceil(math.log(1e-6) / math.log(1 - least ** rows)), rows
+
+
+def _sketcher(percent: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    n_bands, n_rows = banding(percent)
+    hashes = n_bands * n_rows
+    rng = np.random.default_rng(7)
+    factor = rng.integers(1, 1 << 63, hashes, dtype=np.uint64)[:, None] * np.uint64(2) + np.uint64(1)
+    shift = rng.integers(0, 1 << 63, hashes, dtype=np.uint64)[:, None]
+    band = mix(np.arange(1, hashes + 1, dtype=np.uint64)).reshape(n_bands, n_rows) | np.uint64(1)
+
+    def minima(shingles: np.ndarray) -> np.ndarray:
+        """The smallest value of each universal hash function over a set."""
+        least = np.full(hashes, np.iinfo(np.uint64).max, np.uint64)
+        for at in range(0, len(shingles), 1024):
+            np.minimum(least, (factor * shingles[at:at + 1024] + shift).min(axis=1), out=least)
+        return least
+
+    def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = batch.num_rows
+            sizes, keys = np.zeros(rows, np.int64), np.zeros((2, rows), np.uint64)
+            # A signature keeps one byte of each minimum, eight to a long.
+            bands, signatures = np.zeros((rows, n_bands), np.uint64), np.zeros((rows, 8 * -(-hashes // 8)), np.uint8)
+            for i, s in enumerate(shingle_sets(batch.column(1))):
+                sizes[i] = len(s)
+                if len(s):
+                    least = minima(s)
+                    keys[0, i], keys[1, i] = s.sum(dtype=np.uint64), mix(s).sum(dtype=np.uint64)
+                    bands[i] = mix((least.reshape(n_bands, n_rows) * band).sum(axis=1, dtype=np.uint64))
+                    signatures[i, :hashes] = (least >> np.uint64(20)) & np.uint64(255)
+            lists = [pa.ListArray.from_arrays(pa.array(np.arange(rows + 1, dtype=np.int32) * x.shape[1]), pa.array(x.reshape(-1)))
+                     for x in (bands.view(np.int64), signatures.view(np.int64))]
+            yield pa.RecordBatch.from_arrays([
+                batch.column(0), pa.array(sizes), pa.array(keys[0].view(np.int64)), pa.array(keys[1].view(np.int64)), *lists],
+                ["doc_id", "n_shingles", "set_a", "set_b", "bands", "signature"])
+
+    return sketch
 
 
 def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -99,7 +106,8 @@ def _likely(a: Column, b: Column, percent: int) -> Column:
         return F.bit_count(x.bitwiseAND(F.lit(0x0101010101010101)))
 
     places = F.aggregate(F.zip_with(a, b, lambda x, y: differing(x.bitwiseXOR(y))), F.lit(0), lambda n, d: n + d)
-    return places <= int((1.11 - percent / 100) * HASHES)
+    hashes, least = math.prod(banding(percent)), percent / 100
+    return places <= int(hashes * (1 - least) + 4.9 * math.sqrt(hashes * least * (1 - least)))
 
 
 def _confirmed(pairs: DataFrame, signatures: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -161,7 +169,7 @@ def near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
     ``percent`` % of their union. A document without words is linked with none,
     one without doc_id is kept. Rows that repeat a doc_id have the same result.
     """
-    sketches = stored(docs.select("doc_id", "text").mapInArrow(_sketch, _SKETCH), "near-sketches")
+    sketches = stored(docs.select("doc_id", "text").mapInArrow(_sketcher(percent), _SKETCH), "near-sketches")
     classes = (sketches.where("n_shingles > 0").groupBy("set_a", "set_b")
                .agg(F.min("doc_id").alias("id"), F.count("*").alias("documents")))
     reps = stored(sketches.where("n_shingles > 0").join(classes.select("id"), F.col("doc_id") == F.col("id"), "left_semi")
