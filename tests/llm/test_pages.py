@@ -25,6 +25,19 @@ def test_main_text(spark):
     assert got[6][1] == 549_999 and got[7][0] == "cut in a ta"
 
 
+def test_an_article_in_unequal_parts_is_whole():
+    long = "A long sentence, with much to say, and more of it to come. " * 6
+    intro = "An introduction, which says what follows, and why. " * 5
+    parts = {
+        "list": f"<p>{intro}</p><ul>" + f"<li>{long}</li>" * 5 + "</ul>",
+        "sections": f'<div id="one">{f"<p>{long}</p>" * 6}</div><div id="two"><p>{intro}</p></div>',
+        "quotation": f"<blockquote><p>{intro}</p></blockquote><div>{f'<p>{long}</p>' * 6}</div>",
+    }
+    for name, body in parts.items():
+        text = main_text(f'<body><nav>Menu</nav><div class="post">{body}</div><footer>End</footer></body>')
+        assert text.count(intro.strip()) == 1 and text.count(long.strip()) >= 5 and "Menu" not in text, name
+
+
 def test_judged_urls(spark):
     rules = {"org/": "allow", "example.org/es/": "block", "example.org/en/1": "block", "com/": "block"}
     urls = ["https://A.Example.ORG/es/7", "http://example.org/en/12?x=1", "http://example.org/en/2", "http://example.org", "http://notexample.org/es/1",

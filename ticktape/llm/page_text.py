@@ -13,6 +13,7 @@ from __future__ import annotations
 import re
 from collections import defaultdict
 from html.parser import HTMLParser
+from os.path import commonprefix
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -124,13 +125,11 @@ def main_text(html: str | None, strictness: float = 0.5) -> str:
     ratios = _ratios(blocks)
     chosen = [b for b, r in zip(blocks, ratios) if r >= strictness * sum(ratios) / len(ratios)]
 
-    # The article is the innermost element that holds nearly all of the chosen text.
-    held: dict[tuple[str, ...], int] = defaultdict(int)
-    for path, text, _ in chosen:
-        for n in range(len(path)):
-            held[path[:n]] += len(text)
-    total = held[()] or 1
-    article = max((p for p, size in held.items() if size >= 0.8 * total), key=len, default=())
+    # The article is the innermost element that holds all of the chosen text, or all that the page itself marks as article.
+    marked = [b for b in chosen if any(tag.split(".")[0] in ("article", "main") for tag in b[0])]
+    if sum(len(text) for _, text, _ in marked) >= 0.8 * sum(len(text) for _, text, _ in chosen):
+        chosen = marked
+    article = commonprefix([path[:-1] for path, _, _ in chosen])
     for n, tag in enumerate(article):  # never only a part of what the page itself marks as the article
         if tag.split(".")[0] in ("article", "main"):
             article = article[:n + 1]
