@@ -62,6 +62,17 @@ def test_mix_meets_targets(spark):
     assert Counter(r["doc_id"] for r in mixed.collect()) == {r["doc_id"]: r["copies"] for r in result if r["taken"]}
 
 
+def test_few_long_documents_come_near_their_target(spark):
+    text = " ".join(["word"] * 1000)
+    docs = corpus.table(spark, [(i, text, s) for s, ids in (("a", range(20)), ("b", range(100, 120))) for i in ids])
+    for weights, share in (((1, 3), 0.8), ((2, 3), 1.25)):
+        taken, target = Counter(), {}
+        for r in with_copies(docs, plan_mix(docs, weights=weights, total_share=share)).collect():
+            taken[r["doc_id"] < 100] += r["taken"]
+            target[r["doc_id"] < 100] = r["target"]
+        assert all(abs(taken[s] - t) <= 500 for s, t in target.items()), (taken, target)
+
+
 def test_empty_tables(spark):
     empty = corpus.table(spark, [])
     assert judge_documents(empty).count() == 0

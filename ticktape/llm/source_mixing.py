@@ -5,9 +5,12 @@ the targets, entropy balancing takes those closest to one copy of everything:
 ``rate = exp(tilt * words)`` with one tilt for each source, held at a greatest
 rate. The tilts solve the convex dual problem by Newton steps whose sums Spark
 computes over a table of document sizes; the driver holds one row per source,
-which is the size of the recipe. Rates are then rounded into whole copies by a
-fixed random number of each document, shifted so that each source meets its
-target.
+which is the size of the recipe. Rates are then rounded into whole copies.
+Documents above a tenth of their source's target, of which a source has only a
+few for each time it holds its target, are rounded one after another, so that
+what one takes too much or too little is made up for by the next. The others
+are rounded by a fixed random number of each document, shifted so that the
+source meets its target.
 """
 
 from __future__ import annotations
@@ -72,21 +75,30 @@ def _solve_tilts(sizes: DataFrame, totals: list[int], targets: list[float], most
     return tilt
 
 
-def _luck(size: Column) -> Column:
-    """A number in [0, 1) that depends on the document alone, so that reruns agree."""
-    return F.pmod(F.xxhash64("doc_id", size), F.lit(1 << 40)) / float(1 << 40)
+def _draw(size: Column) -> Column:
+    """A whole number below 2^40 that depends on the document alone, so that reruns agree."""
+    return F.pmod(F.xxhash64("doc_id", size), F.lit(1 << 40))
 
 
 def _raised(size: Column, most: float) -> Column:
-    """Rate plus luck, whose whole part is the number of copies before the shift."""
-    large = size > F.col("large")
-    rate = F.exp(F.least(F.col("tilt") * size, F.lit(math.log(most))))
-    return rate + F.when(large, 0.5).otherwise(_luck(size))
+    """Rate plus a random number in [0, 1), whose whole part is the number of copies before the shift."""
+    return F.exp(F.least(F.col("tilt") * size, F.lit(math.log(most)))) + _draw(size) / float(1 << 40)
 
 
 def _copies(size: Column, most: int) -> Column:
-    shift = F.when(size > F.col("large"), 0.0).otherwise(F.col("shift"))
-    return F.greatest(F.lit(0), F.least(F.floor(_raised(size, float(most)) + shift), F.lit(most))).cast("long")
+    rounded = F.greatest(F.lit(0), F.least(F.floor(_raised(size, float(most)) + F.col("shift")), F.lit(most)))
+    return F.when(size > F.col("large"), F.try_element_at("large_copies", _draw(size))).otherwise(rounded).cast("long")
+
+
+def round_in_turn(documents: list[tuple[int, int, int]], tilt: float, most: int) -> tuple[dict[int, int], int]:
+    """Copies by draw, and the words in all of them, of documents given as (draw, size, how many are alike)."""
+    copies, wanted, taken = {}, 0.0, 0
+    for draw, size, alike in sorted(documents):
+        words = size * alike
+        wanted += words * math.exp(min(tilt * size, math.log(most)))
+        copies[draw] = max(0, min(most, math.floor((wanted - taken) / words + 0.5)))
+        taken += copies[draw] * words
+    return copies, taken
 
 
 def plan_mix(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), total_share: float = 1.5, most: int = 2,
@@ -102,32 +114,37 @@ def plan_mix(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), total_shar
     rows = sorted((r for r in rows), key=lambda r: (r["source"] is None, r["source"] or ""))
     totals = [r["size"] for r in rows]
     targets = share_out(totals, [weights[i % len(weights)] for i in range(len(rows))], total_share * sum(totals), most) if rows else []
-    schema = "k int, source string, source_size long, target double, tilt double, large double, shift double"
+    schema = "k int, source string, source_size long, target double, tilt double, large double, shift double, large_copies map<long,long>"
 
-    def table(tilts, shifts):
-        # Documents above a tenth of the target are rounded to the nearest copy; the others make up for them.
-        return spark.createDataFrame([(i, r["source"], totals[i], targets[i], tilts[i], targets[i] / 10, shifts[i])
+    def table(tilts, shifts, large_copies):
+        return spark.createDataFrame([(i, r["source"], totals[i], targets[i], tilts[i], targets[i] / 10, shifts[i], large_copies[i])
                                       for i, r in enumerate(rows)], schema)
 
-    index = table([0.0] * len(rows), [0.0] * len(rows)).select("k", F.col("source").alias("s"))
+    zeros, nothing = [0.0] * len(rows), [{}] * len(rows)
+    index = table(zeros, zeros, nothing).select("k", F.col("source").alias("s"))
     named = counted.join(F.broadcast(index), F.col("source").eqNullSafe(F.col("s"))).drop("s")
     sizes = stored(named.where("size > 0").groupBy("k", "size").agg(F.count("*").alias("n")), "mix-histogram")
     tilts = _solve_tilts(sizes, totals, targets, float(most), tolerance)
 
-    # A document gains its c-th copy at the shift c - raised; sum the words gained at each step of the shift.
-    known = table(tilts, [0.0] * len(rows)).drop("source")
+    known = F.broadcast(table(tilts, zeros, nothing).drop("source"))
     size = F.col("size")
-    fixed = F.greatest(F.lit(0.0), F.least(F.floor(_raised(size, float(most))), F.lit(most)))
-    gains = F.when(size > F.col("large"), F.transform(F.array_repeat(F.lit(-most * STEPS), 1), lambda x: F.struct(
-        x.cast("long").alias("step"), (fixed * size).cast("double").alias("words")))).otherwise(
-        F.transform(F.sequence(F.lit(1), F.lit(most)), lambda c: F.struct(
-            F.ceil((c - _raised(size, float(most))) * STEPS).cast("long").alias("step"), size.cast("double").alias("words"))))
-    steps = (named.where("size > 0").join(F.broadcast(known), "k").select("k", "target", F.explode(gains).alias("g"))
-             .groupBy("k", "target", "g.step").agg(F.sum("g.words").alias("words")))
+    placed = named.where("size > 0").join(known, "k")
+    large = [[] for _ in rows]
+    for k, *document in placed.where("size > large").groupBy("k", _draw(size).alias("draw"), "size").agg(F.count("*")).collect():
+        large[k].append(document)
+    rounded = [round_in_turn(documents, tilt, most) for documents, tilt in zip(large, tilts)]
+
+    # Any other document gains its c-th copy at the shift c - raised; sum the words gained at each step of the shift.
+    gains = F.transform(F.sequence(F.lit(1), F.lit(most)), lambda c: F.struct(
+        F.ceil((c - _raised(size, float(most))) * STEPS).cast("long").alias("step"), size.cast("double").alias("words")))
+    start = spark.createDataFrame([(i, targets[i], -most * STEPS, float(taken)) for i, (_, taken) in enumerate(rounded)],
+                                  "k int, target double, step long, words double")
+    steps = (placed.where("size <= large").select("k", "target", F.explode(gains).alias("g")).select("k", "target", "g.step", "g.words")
+             .union(start).groupBy("k", "target", "step").agg(F.sum("words").alias("words")))
     running = F.sum("words").over(Window.partitionBy("k").orderBy("step"))
     near = F.min_by("step", F.abs(F.col("running") - F.col("target")))
     shifts = {r["k"]: r["step"] / STEPS for r in steps.withColumn("running", running).groupBy("k").agg(near.alias("step")).collect()}
-    return table(tilts, [float(shifts.get(i, 0.0)) for i in range(len(rows))]).drop("k")
+    return table(tilts, [float(shifts[i]) for i in range(len(rows))], [copies for copies, _ in rounded]).drop("k")
 
 
 def with_copies(docs: DataFrame, plan: DataFrame, most: int = 2) -> DataFrame:
