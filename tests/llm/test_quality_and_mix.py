@@ -36,6 +36,18 @@ def test_boilerplate_is_told_from_copies(spark):
     assert kept == {i for i, _, _ in rows if i >= 400}
 
 
+def test_a_fixed_menu_is_boilerplate(spark):
+    rng = random.Random(5)
+    for n_menu, n_own in ((5, 1), (8, 2)):
+        menu = [corpus.sentence(rng, 15) for _ in range(n_menu)]
+        rows = [(i, "\n".join([*menu, *(corpus.sentence(rng, 5) for _ in range(n_own))]), "shop") for i in range(120)]
+        rows += [(500 + i, "\n".join([*menu, *(corpus.sentence(rng, 20) for _ in range(12))]), "shop") for i in range(5)]
+        rows += [(600 + i, "\n".join(f"{line} again" for line in menu), "shop") for i in range(60)]  # copies, for deduplication
+        got = {r["doc_id"]: r for r in judge_documents(corpus.table(spark, rows)).collect()}
+        assert all(r["boilerplate_words"] == (15 * n_menu if i < 600 else 0) for i, r in got.items())
+        assert {i for i, r in got.items() if r["kept"]} == {i for i in got if i >= 500}
+
+
 def test_shares_stop_at_the_greatest_rate():
     assert share_out([10, 100, 100], [5, 2, 1], 315, 2) == [20.0, 590 / 3, 295 / 3]
     assert sum(share_out([1, 5, 9], [5, 2, 1], 22.5, 2)) == 22.5

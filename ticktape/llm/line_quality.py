@@ -3,7 +3,8 @@
 Lines that many documents of one source carry (notices, menus, licences) are
 boilerplate. A document that consists almost only of such lines is rejected.
 Copies of one document also share their lines; they are told from boilerplate
-by what stands beside the line: the same neighbour in most cases.
+by what stands beside the line: the same neighbour in most cases. A fixed menu
+has that as well, but always the same repeated lines stand beside ever new text.
 """
 
 from __future__ import annotations
@@ -48,15 +49,15 @@ def document_measures(docs: DataFrame) -> DataFrame:
 
 
 def _document_lines(docs: DataFrame) -> DataFrame:
-    """One row per document and distinct normalised line: its key within the source, a neighbour, its words."""
+    """One row per document and distinct normalised line: its key within the source, a neighbour, its words, and a hash of all lines."""
     clean = F.transform(F.split(F.lower("text"), "\n", -1), lambda x: F.trim(F.regexp_replace(x, r"[\x20\x09-\x0D]+", " ")))
     hashes = F.transform(F.filter(clean, lambda x: x != ""), lambda x: F.struct(
         F.xxhash64(F.coalesce("source", F.lit("")), x).alias("line"), F.regexp_count(x, F.lit(WORD)).alias("n")))
     grouped = docs.where("text IS NOT NULL").select("doc_id", hashes.alias("all"))
     distinct = F.array_sort(F.array_distinct(F.transform("all", lambda x: x["line"])))
-    placed = grouped.select("doc_id", "all", F.slice(distinct, 1, 2).alias("least"))
-    each = placed.select("doc_id", "least", F.explode("all").alias("x"))
-    return each.select("doc_id", F.col("x.line").alias("line"), F.col("x.n").alias("n"), F.when(
+    placed = grouped.select("doc_id", "all", F.slice(distinct, 1, 2).alias("least"), F.xxhash64(distinct).alias("whole"))
+    each = placed.select("doc_id", "least", "whole", F.explode("all").alias("x"))
+    return each.select("doc_id", "whole", F.col("x.line").alias("line"), F.col("x.n").alias("n"), F.when(
         F.get("least", F.lit(0)) == F.col("x.line"), F.get("least", F.lit(1))).otherwise(F.get("least", F.lit(0))).alias("beside"))
 
 
@@ -64,11 +65,19 @@ def boilerplate_lines(lines: DataFrame, max_documents: int = 50) -> DataFrame:
     """Keys of the lines that more than ``max_documents`` different documents of a source carry.
 
     Documents in which the line has the same neighbour count as copies of one
-    document; if they are most of its documents, the line is no boilerplate.
+    document; if they are most of its documents, the line is no boilerplate,
+    unless most of them have exactly the same frequent lines and differ in
+    the others, as pages with a fixed menu do.
     """
     beside = lines.groupBy("line", "beside").agg(F.count_distinct("doc_id").alias("n"))
-    return (beside.groupBy("line").agg(F.sum("n").alias("docs"), F.max("n").alias("copies"))
-            .where((F.col("docs") - F.col("copies") + 1 > max_documents) & (2 * F.col("copies") <= F.col("docs"))).select("line"))
+    frequent = stored(beside.groupBy("line").agg(F.sum("n").alias("docs"), F.max("n").alias("copies")).where(F.col("docs") > max_documents),
+                      "quality-frequent")
+    held = (bloom.may_contain(lines, bloom.build(frequent, "line"), lines["line"]).join(frequent, "line", "left_semi")
+            .groupBy("doc_id", "whole").agg(F.array_sort(F.collect_set("line")).alias("held")))
+    fixed = (held.select("whole", F.xxhash64("held").alias("block"), F.explode("held").alias("line"))
+             .groupBy("line", "block").agg(F.count_distinct("whole").alias("n")).groupBy("line").agg(F.max("n").alias("texts")))
+    varied = (F.col("docs") - F.col("copies") + 1 > max_documents) & (2 * F.col("copies") <= F.col("docs"))
+    return frequent.join(fixed, "line").where(varied | (F.col("texts") > max_documents) & (2 * F.col("texts") > F.col("docs"))).select("line")
 
 
 def judge_documents(docs: DataFrame, min_words: int = 50, max_repeat_percent: int = 50, max_documents: int = 50,
