@@ -48,6 +48,17 @@ def test_a_fixed_menu_is_boilerplate(spark):
         assert {i for i, r in got.items() if r["kept"]} == {i for i in got if i >= 500}
 
 
+def test_kept_documents_lose_their_boilerplate(spark):
+    rng = random.Random(6)
+    menu = [corpus.sentence(rng, 6) for _ in range(3)]
+    own = {i: [corpus.sentence(rng, 30), "", corpus.sentence(rng, 30)] for i in range(60)}
+    rows = [(i, "\n".join([menu[0].upper(), *text, f" {menu[1]}", menu[2]]), "shop") for i, text in own.items()]
+    rows.append((100, "\n".join([menu[0], *own[0]]), "another source"))
+    kept = {r["doc_id"]: r for r in keep_good_documents(corpus.table(spark, rows)).collect()}
+    assert {i: r["text"] for i, r in kept.items()} == {i: "\n".join(text) for i, text in own.items()} | {100: rows[-1][1]}
+    assert all(r["n_chars"] == len(r["text"]) for r in kept.values())
+
+
 def test_shares_stop_at_the_greatest_rate():
     assert share_out([10, 100, 100], [5, 2, 1], 315, 2) == [20.0, 590 / 3, 295 / 3]
     assert sum(share_out([1, 5, 9], [5, 2, 1], 22.5, 2)) == 22.5

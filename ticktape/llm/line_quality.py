@@ -1,7 +1,8 @@
 """Quality rules of single documents and of lines repeated across documents.
 
 Lines that many documents of one source carry (notices, menus, licences) are
-boilerplate. A document that consists almost only of such lines is rejected.
+boilerplate. A document that consists almost only of such lines is rejected,
+and the others lose them.
 Copies of one document also share their lines; they are told from boilerplate
 by what stands beside the line: the same neighbour in most cases. A fixed menu
 has that as well, but always the same repeated lines stand beside ever new text.
@@ -48,11 +49,16 @@ def document_measures(docs: DataFrame) -> DataFrame:
         .select("doc_id", "m.n_words", "m.word_chars", "n_symbols", "m.n_dup_lines", "m.n_repeat_words")
 
 
+def _line_key(line: Column) -> Column:
+    """Key of a line within its source, whatever its case and blanks; NULL for a blank line."""
+    clean = F.trim(F.regexp_replace(F.lower(line), r"[\x20\x09-\x0D]+", " "))
+    return F.when(clean != "", F.xxhash64(F.coalesce("source", F.lit("")), clean))
+
+
 def _document_lines(docs: DataFrame) -> DataFrame:
     """One row per document and distinct normalised line: its key within the source, a neighbour, its words, and a hash of all lines."""
-    clean = F.transform(F.split(F.lower("text"), "\n", -1), lambda x: F.trim(F.regexp_replace(x, r"[\x20\x09-\x0D]+", " ")))
-    hashes = F.transform(F.filter(clean, lambda x: x != ""), lambda x: F.struct(
-        F.xxhash64(F.coalesce("source", F.lit("")), x).alias("line"), F.regexp_count(x, F.lit(WORD)).alias("n")))
+    keyed = F.transform(F.split("text", "\n", -1), lambda x: F.struct(_line_key(x).alias("line"), F.regexp_count(x, F.lit(WORD)).alias("n")))
+    hashes = F.filter(keyed, lambda x: x["line"].isNotNull())
     grouped = docs.where("text IS NOT NULL").select("doc_id", hashes.alias("all"))
     distinct = F.array_sort(F.array_distinct(F.transform("all", lambda x: x["line"])))
     placed = grouped.select("doc_id", "all", F.slice(distinct, 1, 2).alias("least"), F.xxhash64(distinct).alias("whole"))
@@ -80,20 +86,14 @@ def boilerplate_lines(lines: DataFrame, max_documents: int = 50) -> DataFrame:
     return frequent.join(fixed, "line").where(varied | (F.col("texts") > max_documents) & (2 * F.col("texts") > F.col("docs"))).select("line")
 
 
-def judge_documents(docs: DataFrame, min_words: int = 50, max_repeat_percent: int = 50, max_documents: int = 50,
-                    max_boilerplate: float = 0.8) -> DataFrame:
-    """doc_id, the measures, base_failed, boilerplate_words and kept, one row per document.
-
-    base_failed: fewer than ``min_words`` words, or more than
-    ``max_repeat_percent`` % of them in repeated three-word windows. Any other
-    document is kept unless more than ``max_boilerplate`` of its words stand in
-    boilerplate lines. Documents without a source form one source.
-    """
+def _judged(docs: DataFrame, min_words: int = 50, max_repeat_percent: int = 50, max_documents: int = 50,
+            max_boilerplate: float = 0.8) -> DataFrame:
+    """The columns of ``judge_documents``, and the keys of each document's boilerplate lines."""
     lines = stored(_document_lines(docs), "quality-lines")
     listed = boilerplate_lines(lines, max_documents)
     listed = stored(listed, "quality-boilerplate")
     hits = bloom.may_contain(lines, bloom.build(listed, "line"), lines["line"]).join(listed, "line", "left_semi")
-    removed = hits.groupBy("doc_id").agg(F.sum("n").cast("long").alias("boilerplate_words"))
+    removed = hits.groupBy("doc_id").agg(F.sum("n").cast("long").alias("boilerplate_words"), F.collect_set("line").alias("boilerplate"))
     failed = (F.col("n_words") < min_words) | (100 * F.col("n_repeat_words") > max_repeat_percent * F.col("n_words"))
     return (document_measures(docs).join(removed, "doc_id", "left")
             .withColumn("boilerplate_words", F.coalesce("boilerplate_words", F.lit(0).cast("long")))
@@ -101,10 +101,31 @@ def judge_documents(docs: DataFrame, min_words: int = 50, max_repeat_percent: in
             .withColumn("kept", ~failed & (F.col("boilerplate_words") <= max_boilerplate * F.col("n_words"))))
 
 
+def judge_documents(docs: DataFrame, **limits) -> DataFrame:
+    """doc_id, the measures, base_failed, boilerplate_words and kept, one row per document.
+
+    base_failed: fewer than ``min_words`` (50) words, or more than
+    ``max_repeat_percent`` (50) % of them in repeated three-word windows. Any
+    other document is kept unless more than ``max_boilerplate`` (0.8) of its
+    words stand in boilerplate lines, those of more than ``max_documents`` (50)
+    documents. Documents without a source form one source.
+    """
+    return _judged(docs, **limits).drop("boilerplate")
+
+
 def keep_good_documents(docs: DataFrame, **limits) -> DataFrame:
-    """``docs`` without the documents that ``judge_documents`` rejects."""
-    rejected = judge_documents(docs, **limits).where("NOT kept").select("doc_id")
-    return docs.join(rejected, "doc_id", "left_anti").select(docs.columns)
+    """``docs`` without the documents that ``judge_documents`` rejects, and without the boilerplate lines of the others.
+
+    A column ``n_chars`` follows the text.
+    """
+    changes = (_judged(docs, **limits).where("NOT kept OR boilerplate IS NOT NULL").groupBy("doc_id")
+               .agg(F.struct(F.bool_and("kept").alias("kept"), F.first("boilerplate").alias("lines")).alias("_change")))
+    lines = F.filter(F.split("text", "\n", -1), lambda x: ~F.coalesce(F.array_contains("_change.lines", _line_key(x)), F.lit(False)))
+    changed = {"text": F.array_join(lines, "\n")}
+    if "n_chars" in docs.columns:
+        changed["n_chars"] = F.length(changed["text"]).cast(docs.schema["n_chars"].dataType)
+    return (docs.join(changes, "doc_id", "left").where("coalesce(_change.kept, true)")
+            .select(*[F.when(F.col("_change.lines").isNotNull(), changed[c]).otherwise(F.col(c)).alias(c) if c in changed else c for c in docs.columns]))
 
 
 def judge_documents_job(spark: SparkSession, tables_dir: str) -> DataFrame:
