@@ -104,24 +104,12 @@ def test_repeats_count_twice_and_are_reported(spark):
         ("sequence", 1, 2), ("trade_id", 9, 2)}
 
 
-def test_golden_minute_bars(spark):
-    # Ten staged trades of one product in one minute, then spread over three minutes.
-    trades = [
-        (782910562, 97819.82, 0.0000002, "15:46:04"), (782910561, 97836.53, 0.00027044, "15:46:04"),
-        (782910560, 97838.19, 0.28317495, "15:46:04"), (782910559, 97836.92, 0.18000000, "15:46:04"),
-        (782910558, 97829.29, 0.03068486, "15:46:04"), (782910557, 97829.28, 0.00272981, "15:47:04"),
-        (782910556, 97821.92, 0.17978000, "15:47:04"), (782910555, 97819.89, 0.00003027, "15:47:04"),
-        (782910554, 97824.75, 0.00184414, "15:47:04"), (782910553, 97824.76, 0.00436809, "15:48:04"),
-    ]
-    same = [_tick(_at("2025-02-21 15:46:04"), p, s, "BTC-USD", i, i) for i, p, s, _ in trades]
-    spread = [_tick(_at(f"2025-02-21 {t}"), p, s, "BTC-USD", i, i) for i, p, s, t in trades]
-    a = [tuple(r)[1:] for r in minute_bars(_ticks(spark, same)).collect()]
-    assert a == [pytest.approx((0.6828827599999999, 66808.47772690759, 10), rel=1e-12)]
-    b = sorted((r.minute, r.total_volume, r.total_volume_price, r.num_trades)
-               for r in minute_bars(_ticks(spark, spread)).collect())
-    want = [(0.49413044999999994, 48344.326704027095, 5), (0.18438422, 18036.843666972098, 4),
-            (0.00436809, 427.3073559084, 1)]
-    assert [x[1:] for x in b] == [pytest.approx(w, rel=1e-12) for w in want]
+def test_minute_bars_of_exact_sums(spark):
+    """Invented trades whose sizes and prices are sums of powers of two, so that all totals are exact."""
+    trades = [(10.0, 0.5, 4), (12.0, 0.25, 4), (8.5, 2.0, 59), (9.0, 0.0, 61), (20.0, 1.5, 64), (4.0, 0.125, 200)]
+    rows = [_tick(_at("2026-03-10 10:00:00") + dt.timedelta(seconds=s), price, size, trade_id=i, sequence=i) for i, (price, size, s) in enumerate(trades)]
+    got = {r.minute.replace(tzinfo=UTC): tuple(r)[1:] for r in minute_bars(_ticks(spark, rows, 3)).collect()}
+    assert got == {_at("2026-03-10 10:00:00"): (2.75, 25.0, 3), _at("2026-03-10 10:01:00"): (1.5, 30.0, 1), _at("2026-03-10 10:03:00"): (0.125, 0.5, 1)}
 
 
 @pytest.mark.parametrize("width", [1, 3, 64])

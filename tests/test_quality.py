@@ -42,11 +42,11 @@ def test_quality_report(spark, odd):
 def test_build_all_models_reports_checks(spark, sf001, tmp_path):
     root = str(tmp_path / "models")
     mart = models.build_all_models_job(spark, sf001, models_dir=root)
-    report = spark.read.parquet(f"{root}/checks/v=1")
+    report = models.model_catalog(spark, root).read("checks")
     recon = report.where(F.col("check") == "reconcile_vwap").first().failures
     assert recon == checks.reconcile_vwap_job(spark, sf001).count()
     stored = {(r.relation, r.column, r.check): r.failures for r in report.collect()}
     assert {k: stored[k] for k in _expected_tick_checks(sf001)} == _expected_tick_checks(sf001)
     for name in ("staged_trades", "minute_spine", "minute_bars", "vwap_5_minute"):
-        assert spark.read.parquet(f"{root}/{name}/v=1").count() > 0
+        assert models.model_catalog(spark, root).read(name).count() > 0
     assert mart.count() == spark.read.parquet(f"{root}/vwap_5_minute/v=1").count()

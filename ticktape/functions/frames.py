@@ -54,7 +54,7 @@ def is_json(text: Column) -> Column:
     """
     in_array = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
     in_object = F.from_json(F.concat(F.lit('{"f":'), text, F.lit("}")), "f string", STRICT)["f"].isNotNull()
-    return F.coalesce(in_array & (in_object | (F.trim(text) == "null")), F.lit(False))
+    return F.coalesce(in_array & (in_object | (F.trim(text, F.lit(" \t\n\r")) == "null")), F.lit(False))
 
 
 def variant_kind(x: Column) -> Column:

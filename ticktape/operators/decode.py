@@ -17,6 +17,10 @@ from ticktape.config import DECIMAL_FIELDS, INTEGER_FIELDS, STRING_FIELDS, TICK_
 from ticktape.functions import frames as fx
 from ticktape.functions.time import utc_date
 
+#: Begins the message of a load that bad frames are not allowed in.
+REFUSED = "refused frame "
+
+
 def _k(name: str) -> str:
     return f"_k_{name}"
 
@@ -100,6 +104,24 @@ def rejected(decoded: DataFrame) -> DataFrame:
     return decoded.where(F.col("reason").isNotNull()).select(*ids, "value", "reason")
 
 
+def by_outcome(decoded: DataFrame, strict: bool = False) -> DataFrame:
+    """Decoded frames for one write that serves both the tick table and the quarantine.
+
+    ``accepted`` frames have the tick columns and their trade date, all others
+    their text and ``reason``. With ``strict``, the first other one fails the job.
+    """
+    good = F.col("reason").isNull()
+    ids = [c for c in ("frame_no", "landed_file") if c in decoded.columns]
+    reason = F.col("reason")
+    if strict:
+        number = F.col("frame_no").cast("string") if "frame_no" in ids else F.lit("")
+        reason = F.when(~good, F.raise_error(F.concat(F.lit(REFUSED), number, F.lit(" ("), reason, F.lit(")"))).cast("string"))
+    return decoded.select(
+        *ids, *[F.when(good, F.col(c)).alias(c) for c in TICK_COLUMNS], F.when(~good, F.col("value")).alias("value"), reason.alias("reason"),
+        good.alias("accepted"), F.when(good, utc_date("time")).alias("trade_date"),
+    ).hint("rebalance", "accepted", "trade_date")
+
+
 def with_trade_date(ticks: DataFrame) -> DataFrame:
     """Adds the UTC trade date, the partition column of stored tick tables."""
     return ticks.withColumn("trade_date", utc_date("time"))

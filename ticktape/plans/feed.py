@@ -6,11 +6,14 @@ Every report decodes frames with the same expressions as the tick ingest, so
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ticktape.config import CHANNEL_TYPES, DEFAULT_AS_OF, HOUR, MINUTE
+from ticktape.config import CHANNEL_TYPES, DEFAULT_AS_OF, FIVE_MINUTES, HOUR, MINUTE
 from ticktape.functions.frames import is_json
+from ticktape.functions.numeric import ratio_or_zero
 from ticktape.functions.time import epoch_micros, floor_to, micros_literal
 from ticktape.operators.bars import fill_aggregate
 from ticktape.operators.decode import decode_frames, frame_kinds, good_ticks, rejected
@@ -219,3 +222,27 @@ def ingestion_rate_from_archive_job(spark: SparkSession, tables_dir: str, as_of=
 
     us = as_of_micros(as_of)
     return ingestion_rate(frame_ticks(frames_job_input(spark, tables_dir), us), us)
+
+
+def vwap_revisions(frames: DataFrame, grace_seconds: int = 60) -> DataFrame:
+    """5-minute VWAPs per product that late frames changed: as first published, and with all frames.
+
+    A bucket is published ``grace_seconds`` after its end; frames received later
+    are late. Every good frame counts, repeated deliveries each time. A VWAP is
+    0 where nothing was traded.
+    """
+    published = F.unix_micros("minute") + F.lit((FIVE_MINUTES + grace_seconds) * _US)
+    ticks = (good_ticks(decode_frames(frames), extra=["received_at"]).withColumn("minute", floor_to("time", FIVE_MINUTES))
+             .select("product_id", "minute", (epoch_micros("received_at") > published).alias("late"), "last_size",
+                     (F.col("price") * F.col("last_size")).alias("traded")))
+
+    def vwap(of: Callable[[str], F.Column]) -> F.Column:
+        return ratio_or_zero(F.coalesce(F.sum(of("traded")), F.lit(0.0)), F.coalesce(F.sum(of("last_size")), F.lit(0.0)))
+
+    return ticks.groupBy("product_id", "minute").agg(
+        F.count_if("late").alias("late_frames"), vwap(lambda c: F.when(~F.col("late"), F.col(c))).alias("published_vwap"),
+        vwap(F.col).alias("final_vwap")).where(F.col("late_frames") > 0)
+
+
+def vwap_revisions_job(spark: SparkSession, tables_dir: str, grace_seconds: int = 60) -> DataFrame:
+    return vwap_revisions(frames_job_input(spark, tables_dir), grace_seconds)

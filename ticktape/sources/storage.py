@@ -49,10 +49,24 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
     return sorted(s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory())
 
 
-def write_text_file(spark: SparkSession, path: str, text: str) -> None:
-    """Write a small marker file, replacing any previous one."""
+def list_files(spark: SparkSession, path: str) -> list[str]:
+    """Names of the files in ``path``; empty when it does not exist."""
     fs = _fs(spark, path)
-    out = fs.create(hadoop_path(spark, path), True)
+    p = hadoop_path(spark, path)
+    if not fs.exists(p):
+        return []
+    return sorted(s.getPath().getName() for s in fs.listStatus(p) if s.isFile())
+
+
+def make_dir(spark: SparkSession, path: str) -> None:
+    """Creates a folder unless it is there."""
+    _fs(spark, path).mkdirs(hadoop_path(spark, path))
+
+
+def write_text_file(spark: SparkSession, path: str, text: str, replace: bool = True) -> None:
+    """Write a small marker file, replacing any previous one unless told to fail then."""
+    fs = _fs(spark, path)
+    out = fs.create(hadoop_path(spark, path), replace)
     try:
         out.write(bytearray(text.encode("utf-8")))
     finally:
@@ -74,7 +88,7 @@ def read_text_file(spark: SparkSession, path: str) -> str | None:
 def state_root(spark: SparkSession) -> str:
     """The shared folder for job state, from ``spark.checkpoint.dir``."""
     sc = spark.sparkContext
-    root = sc.getCheckpointDir() or sc.getConf().get("spark.checkpoint.dir", None)
+    root = sc.getConf().get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not root:
         try:
             root = spark.conf.get("spark.checkpoint.dir")
@@ -96,6 +110,11 @@ def new_state_dir(spark: SparkSession, name: str) -> str:
     return f"{state_root(spark)}/ticktape/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def lasting_dir(spark: SparkSession, name: str) -> str:
+    """The folder of this name under the shared state root: the same for every run of a job."""
+    return f"{state_root(spark)}/ticktape/{name}"
+
+
 # Versioned tables -----------------------------------------------------------
 #
 # A versioned table is a folder of ``v=<n>`` sub-folders. Writers fill a new

@@ -101,7 +101,7 @@ def landed_text(spark: SparkSession, folder: str, streaming: bool = False,
     partition columns. Text files carry no arrival number.
     """
     reader = spark.readStream if streaming else spark.read
-    reader = reader.option("recursiveFileLookup", "true")
+    reader = reader.option("recursiveFileLookup", "true").option("lineSep", "\n")
     if streaming and max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.text(folder).select(
