@@ -49,4 +49,4 @@ def test_build_all_models_reports_checks(spark, sf001, tmp_path):
     assert {k: stored[k] for k in _expected_tick_checks(sf001)} == _expected_tick_checks(sf001)
     for name in ("staged_trades", "minute_spine", "minute_bars", "vwap_5_minute"):
         assert models.model_catalog(spark, root).read(name).count() > 0
-    assert mart.count() == spark.read.parquet(f"{root}/vwap_5_minute/v=1").count()
+    assert mart.count() == models.model_catalog(spark, root).read("vwap_5_minute").count()
