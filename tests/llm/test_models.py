@@ -4,17 +4,19 @@ from __future__ import annotations
 
 import hashlib
 import math
+import os
 import random
 import re
 from collections import Counter
 
 import corpus
 import numpy as np
+import pandas as pd
 
 from ticktape.llm.language_id import LanguageModel, identify_languages
 from ticktape.llm.personal_data import find_personal_data
 from ticktape.llm.pitman_yor import pair_predictions, sample_restaurants, seat
-from ticktape.llm.text_scores import score_documents
+from ticktape.llm.text_scores import count_pairs, fit_pairs, fit_spelling, fit_words, score_documents, score_documents_job
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -38,7 +40,7 @@ def test_scores(spark):
     rng = random.Random(2)
     rows = [(i, corpus.sentence(rng, rng.randint(1, 80)), "a") for i in range(60)] + [(100 + i, t, s) for i, t, s in corpus.odd_rows()]
     training = [r for r in rows if r[0] % 3]
-    got = score_documents(corpus.table(spark, rows), corpus.table(spark, training), max_words=30).collect()
+    got = score_documents(corpus.table(spark, rows), corpus.table(spark, training), max_pairs=30).collect()
     assert len(got) == len(rows)
 
     def tokens(text):
@@ -53,6 +55,7 @@ def test_scores(spark):
         assert (r["n_tokens"], r["n_known"], r["train_tokens"]) == (len(w), sum(x in counts for x in w), total)
         assert math.isclose(r["base_score"], base, rel_tol=1e-9) and r["score"] < 0
     alone = score_documents(corpus.table(spark, rows[:3]), corpus.table(spark, [])).collect()
+    assert score_documents(corpus.table(spark, []), corpus.table(spark, rows[:3])).count() == 0
     assert [r["n_known"] for r in alone] == [0, 0, 0] and all(r["base_score"] == 0 or r["train_tokens"] == 0 for r in alone)
 
 
@@ -76,6 +79,32 @@ def test_predictions_of_every_context_sum_to_one():
     assert np.allclose(predictions.reshape(-1, 256).sum(axis=1), 1)
 
 
+def test_spelling_and_words_are_probabilities(spark):
+    """All next bytes of a context sum to one, and so do all words, when the few of one short spelling stand for themselves."""
+    rng = np.random.default_rng(5)
+    contexts = np.unique((rng.integers(97, 100, (60, 6)) * (1 << np.arange(40, -1, -8))).sum(axis=1))
+    codes = ((contexts << 8)[:, None] + np.arange(256)).ravel()
+    counts = rng.integers(1, 1000, len(codes)) * (rng.random(len(codes)) < 0.05)
+    rows = spark.createDataFrame(pd.DataFrame({"key": codes, "n": counts, "uses": 1}))
+    got = fit_spelling(rows).toPandas()
+    assert len(got) == len(codes)
+    assert np.allclose((10 ** got["value"]).groupby(got["key"] // 256).sum(), 1)
+
+    docs = corpus.table(spark, [(i, "aa ab " * (i % 5) + "b" * (i % 7), "a") for i in range(60)])
+    letters = [chr(c) for c in range(33, 127)]
+    others = corpus.table(spark, [(1, " ".join([*letters, *(a + b for a in "ab" for b in letters)]), "a")])
+    pairs = count_pairs(others, docs)
+    words = fit_words(pairs)
+    assert 0.8 < (10 ** words.toPandas()["value"]).sum() <= 1 + 1e-9
+    after_b = fit_pairs(pairs.where(f"ending = {ord('b')}"), words).toPandas()["value"]
+    assert 0 < (10 ** after_b).sum() <= 1 + 1e-9
+
+
+def test_held_out_texts_are_likelier_than_by_word_counts(spark):
+    scores = score_documents_job(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")).where("held_out").toPandas()
+    assert len(scores) > 50 and scores["score"].sum() > scores["base_score"].sum()
+
+
 def test_tables_follow_the_seating_rule():
     """Groups of customers open about as many tables as customers who enter one by one."""
     rng, n = np.random.default_rng(3), 400

@@ -40,8 +40,8 @@ def _powers(base: int, n: int) -> np.ndarray:
     return np.cumprod(out, dtype=_U)
 
 
-def word_hashes(data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of all words in ``data``, whose texts end at ``ends``, and the number of words up to each text's end."""
+def word_places(data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Start and end of all words in ``data``, whose texts end at ``ends``."""
     space = _SPACE[data]
     first = ~space
     first[1:] &= space[:-1]
@@ -49,7 +49,12 @@ def word_hashes(data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndar
     first[opens] = ~space[opens]
     last = ~space
     last[:-1] &= space[1:] | first[1:]
-    starts, stops = np.flatnonzero(first), np.flatnonzero(last) + 1
+    return np.flatnonzero(first), np.flatnonzero(last) + 1
+
+
+def word_hashes(data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all words in ``data``, whose texts end at ``ends``, and the number of words up to each text's end."""
+    starts, stops = word_places(data, ends)
     sums = np.zeros(len(data) + 1, _U)
     np.cumsum(_LETTER[data] * _powers(_P, len(data)), out=sums[1:], dtype=_U)
     back = _powers(_P_INVERSE, len(data))
