@@ -122,7 +122,7 @@ def test_personal_data(spark):
     """Numbers, addresses and names are invented."""
     rng = random.Random(4)
     rows = [(i, f"{corpus.sentence(rng, 8)} write to member {rng.choice('abc')}{i}@mail.example.com {corpus.sentence(rng, 5)}", "a") for i in range(40)]
-    rows += [(100, "please Write to\nmember u-7781 now, é 12", "a"), (101, "no digits, write to", "a"), (102, "room 12 of 99", "a")]
+    rows += [(100, "please Write to\nmember u-7781 now, é 12", "a"), (101, "no digits, write to", "a"), (103, "Then write to  member jsmith today", "a"), (102, "room 12 of 99", "a")]
     rows += [(200, "a@b.co_x@y.org 1.2.3.4.5.6.7.8 300.1.1.1 é 4539 1488 0343 6467 or +1 (555) 010-9999 or 4539148803436468 é +49 12", "b")]
     rows += [(300 + i, t, s) for i, t, s in corpus.odd_rows()]
     got = {r["doc_id"]: r for r in find_personal_data(corpus.table(spark, rows)).collect()}
@@ -132,5 +132,29 @@ def test_personal_data(spark):
     assert [got[200][f"n_{k}"] for k in ("email", "ip", "card", "phone")] == [2, 2, 1, 1]
     assert got[200]["base_sha256"] == hashlib.sha256(spans.encode()).hexdigest()
     assert got[100]["spans"] == "identifier:23:29" and got[100]["base_sha256"] == hashlib.sha256(b"").hexdigest()
+    assert got[103]["spans"] == "identifier:22:28"
     assert all(got[i]["spans"] == "" for i in (101, 102, 301, 302, 306))
     assert find_personal_data(corpus.table(spark, [])).count() == 0
+
+
+def test_fixed_patterns_equal_a_scan(spark):
+    """Random texts of signs that the patterns are made of, against Python's expressions and checks."""
+    rng = random.Random(7)
+    signs = ["a", "b.c", "@", "x-1", ".", " ", "12", "3", "+1", "(", "255", "256", "4539148803436467", "4", "é", "\n", "_", "5678"]
+    texts = ["".join(rng.choice(signs) for _ in range(rng.randint(0, 40))) for _ in range(1500)]
+
+    def luhn(digits):
+        return sum(sum(divmod(int(d) * (1 + i % 2), 10)) for i, d in enumerate(reversed(digits))) % 10 == 0
+
+    def digits(match):
+        return re.sub("[^0-9]", "", match)
+
+    kinds = [
+        ("email", r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+", lambda m: True),
+        ("ip", r"[0-9]+\.[0-9]+\.[0-9]+\.[0-9]+", lambda m: all(int(p) <= 255 for p in m.split("."))),
+        ("card", r"[0-9](?:[\x20-]?[0-9])+", lambda m: 16 <= len(digits(m)) <= 19 and luhn(digits(m))),
+        ("phone", r"\+[0-9][\x20().0-9-]+[0-9]", lambda m: 8 <= len(digits(m)) <= 15)]
+    rows = find_personal_data(corpus.table(spark, [(i, t, "a") for i, t in enumerate(texts)])).collect()
+    for r in rows:
+        want = [f"{kind}:{m.start()}:{m.end()}" for kind, pattern, valid in kinds for m in re.finditer(pattern, texts[r["doc_id"]]) if valid(m[0])]
+        assert r["base_sha256"] == hashlib.sha256(",".join(want).encode()).hexdigest(), texts[r["doc_id"]]

@@ -46,3 +46,19 @@ def flag(df: DataFrame, bloom: DataFrame, name: str, *key: Column) -> DataFrame:
     """All rows of ``df`` with a boolean column: may the key be listed?"""
     return (df.join(F.broadcast(bloom), _hit(bloom, list(key)), "left")
             .withColumn(name, F.col(_BITS).isNotNull()).drop(_BLOCK, _BITS))
+
+
+def packed(keys: DataFrame, *columns: str, blocks: int = 1 << 14) -> Column:
+    """The filter as one array of blocks, for a plain predicate; Spark fills it in when the query runs."""
+    h = F.xxhash64(*columns)
+    bits = (keys.select(F.pmod(h, F.lit(blocks)).alias("block"), _mask(h).alias("m"))
+            .unionByName(keys.sparkSession.range(blocks).select(F.col("id").alias("block"), F.lit(0).cast("long").alias("m")))
+            .groupBy("block").agg(F.bit_or("m").alias("bits")))
+    in_order = F.array_sort(F.collect_list(F.struct("block", "bits")))
+    return bits.agg(F.transform(in_order, lambda b: b["bits"]).alias("bits")).scalar()
+
+
+def in_packed(bits: Column, key: Column, blocks: int = 1 << 14) -> Column:
+    """May the filter hold this key?"""
+    h = F.xxhash64(key)
+    return F.get(bits, F.pmod(h, F.lit(blocks)).cast("int")).bitwiseAND(_mask(h)) == _mask(h)
