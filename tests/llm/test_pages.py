@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import tracemalloc
+
 from ticktape.llm.page_text import extract_main_text, main_text
 from ticktape.llm.url_filter import canonical, judge_urls
 
@@ -22,6 +24,7 @@ def test_main_text(spark):
     got = {r["page_id"]: (r["text"], r["n_chars"]) for r in extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string, text string")).collect()}
     assert got[1] == (want, len(want))
     assert [got[i][0] for i in (2, 3, 4, 5)] == ["", "", "", "no tags"]
+    assert extract_main_text(spark.createDataFrame([], "page_id long, url string, html string")).count() == 0
     assert got[6][1] == 549_999 and got[7][0] == "cut in a ta"
 
 
@@ -38,6 +41,28 @@ def test_an_article_in_unequal_parts_is_whole():
         assert text.count(intro.strip()) == 1 and text.count(long.strip()) >= 5 and "Menu" not in text, name
 
 
+def test_names_drop_nothing_of_an_article():
+    long = "<p>" + "A long sentence, with much to say, and more of it to come. " * 6 + "</p>"
+    menu, comments = "<nav><a href='/'>Menu</a></nav>", f'<div id="comments"><h3>Comments</h3>{long.replace("long", "silly") * 3}</div>'
+    for start, end, kept in [
+        ('<div class="content no-sidebar">', "</div>", ""), ('<div class="content-sidebar-wrap">', '<div class="sidebar">Side</div></div>', ""),
+        ('<article><header class="entry-header"><h1>Title</h1></header>', "</article>", "Title"),
+        ("<article>", '<section id="legal"><p>Legal matters.</p></section></article>', "Legal matters."),
+        ('<main><div class="notice"><p>Notice this.</p></div>', "</main>", "Notice this."),
+    ]:
+        text = main_text(f'<body><header>Site</header>{menu}<div class="ad">Buy!</div>{start}{long * 4}{end}{comments}<div class="copyright">Me</div></body>')
+        assert text.count("A long sentence") == 24 and kept in text, (start, text[:200])
+        assert not any(word in text for word in ("silly", "Menu", "Buy", "Side", "Site", "Me\n", "Comments")), (start, text)
+
+
+def test_deep_pages_take_little_memory_and_time():
+    page = "<div>a" * 50_000 + "</b></i></p></span>" * 50_000
+    tracemalloc.start()
+    assert main_text(page).count("a") > 0
+    assert tracemalloc.get_traced_memory()[1] < 100_000_000
+    tracemalloc.stop()
+
+
 def test_judged_urls(spark):
     rules = {"org/": "allow", "example.org/es/": "block", "example.org/en/1": "block", "com/": "block"}
     urls = ["https://A.Example.ORG/es/7", "http://example.org/en/12?x=1", "http://example.org/en/2", "http://example.org", "http://notexample.org/es/1",
