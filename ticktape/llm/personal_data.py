@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ticktape.llm import bloom
-from ticktape.llm.common import documents, let, lower_ascii, stored, words
+from ticktape.llm.common import documents, id_share, let, lower_ascii, stored, words
 
 _LOCAL = "[A-Za-z0-9._%+-]"
 #: Possessive and anchored forms, so that long runs of characters take linear time. A match starts where a run
@@ -30,6 +30,9 @@ IDENTIFIER = "identifier"
 _WS = r"[\x20\x09-\x0D]"
 _NO_WS = r"[^\x20\x09-\x0D]"
 
+#: One text in so many is read first, to refute contexts that are too common.
+_FIRST_READ = 32
+
 _SPAN = "struct<kind:string,start:int,end:int,value:string,context:string>"
 
 
@@ -98,6 +101,11 @@ def _occurring(docs: DataFrame, contexts: DataFrame) -> DataFrame:
             .where(F.size("contexts") > 0))
 
 
+def _counted(places: DataFrame) -> DataFrame:
+    """How often each context occurs, counted before any join, so that only one row per context takes part in it."""
+    return places.select(F.explode("contexts").alias("context")).groupBy("context").agg(F.count("*").alias("all"))
+
+
 def _after(text: Column, context: Column) -> Column:
     """Spans of the words that follow a context."""
     quoted = F.transform(F.split(context, " "), lambda w: F.concat(F.lit(r"\Q"), F.replace(w, F.lit(r"\E"), F.lit(r"\E\\E\Q")), F.lit(r"\E")))
@@ -115,10 +123,12 @@ def _discovered(docs: DataFrame, seeds: DataFrame, min_seeds: int, min_share: fl
     """doc_id, start and end of the words that only their context gives away."""
     edges = stored(seeds.where("context != ''").groupBy("context", "value").agg(F.count("*").alias("n")), "personal-edges")
     induced = stored(edges.groupBy("context").agg(F.count("*").alias("seeds"), F.sum("n").alias("known")).where(F.col("seeds") >= min_seeds), "personal-contexts")
-    places = stored(_occurring(docs, induced), "personal-places")
-    # Counted before the join, so that only one row per context takes part in it.
-    counts = places.select(F.explode("contexts").alias("context")).groupBy("context").agg(F.count("*").alias("all"))
-    patterns = stored(counts.join(induced, "context").where(F.col("known") >= min_share * F.col("all")).select("context", "all"), "personal-patterns")
+    # What occurs too often in some texts can only be more common in all, so refuting it there first loses nothing.
+    some = _counted(_occurring(docs.where(id_share(F.col("doc_id"), _FIRST_READ) == 0), induced))
+    refuted = some.join(induced, "context").where(F.col("known") < min_share * F.col("all"))
+    likely = stored(induced.join(refuted, "context", "left_anti"), "personal-candidates")
+    places = stored(_occurring(docs, likely), "personal-places")
+    patterns = stored(_counted(places).join(likely, "context").where(F.col("known") >= min_share * F.col("all")).select("context", "all"), "personal-patterns")
 
     of_doc = (places.select("doc_id", F.explode(F.array_distinct("contexts")).alias("context")).join(patterns, "context")
               .groupBy("doc_id").agg(F.collect_set("context").alias("contexts")))
