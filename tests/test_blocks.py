@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from ticktape.config import FRAME_SCHEMA, TICK_SCHEMA
 from ticktape.functions.time import parse_instant
 from ticktape.plans import blocks, checks, ingest, market, models
-from ticktape.streaming import jobs
+from ticktape.streaming import jobs, rollups
 
 AS_OF = "2026-03-10 12:02:30"
 
@@ -60,7 +60,7 @@ def test_buckets_spine_and_bounds(spark, tables):
     assert _texts(blocks.time_bounds_job(spark, folder)) == [("2026-03-10 11:49:59", "2026-03-10 11:58:01", "2")]
 
 
-@pytest.mark.parametrize("job", [models.rewrite_tick_table_job, models.merge_late_ticks_into_mart_job,
+@pytest.mark.parametrize("job", [models.rewrite_tick_table_job, rollups.merge_late_ticks_into_mart_job,
                                  ingest.ingest_landed_frames_job, jobs.ingest_ticks_stream_job])
 def test_tables_without_a_good_row(spark, tables, job):
     refused = [(1, dt.datetime(2026, 3, 10), "a", "no JSON")]
@@ -73,9 +73,13 @@ def test_merge_a_day_later_equals_a_rebuild(spark, tmp_path):
     old = spark.createDataFrame([_tick("09 10:00:00"), _tick("09 10:20:00", 2.0)], TICK_SCHEMA)
     new = spark.createDataFrame([_tick("09 09:50:00"), _tick("09 10:01:00", 3.0, 20.0), _tick("10 11:00:00")], TICK_SCHEMA)
     as_of = parse_instant(AS_OF)
-    root = models.store_mart(market.vwap_mart(old, parse_instant("2026-03-09 10:30:00")), f"{tmp_path}/mart")
-    merged = models.merge_ticks_into_mart(spark, root, new, as_of)
-    assert _texts(merged) == _texts(market.vwap_mart(old.union(new), as_of))
+    mart, before = rollups.StoredMart(spark, f"{tmp_path}/mart"), parse_instant("2026-03-09 10:30:00")
+    mart.add(old, 0)
+    assert _texts(mart.read(before)) == _texts(market.vwap_mart(old, before))
+    for _ in range(2):  # the second time stands for a retry
+        mart.add(new, 1)
+    assert _texts(mart.read(as_of)) == _texts(market.vwap_mart(old.union(new), as_of))
+    assert mart.sums.partial_rows().count() == 2 + 3
 
 
 def test_reconciliation_looks_at_mart_buckets_only(spark):

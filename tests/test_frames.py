@@ -16,8 +16,8 @@ import frame_model
 from compare import assert_same_rows, duck_rows, spark_rows
 from ticktape.config import TICK_COLUMNS
 from ticktape.operators.decode import decode_frames, frame_kinds, good_ticks
-from ticktape.plans import feed, ingest, models, reference_sql
-from ticktape.streaming import jobs
+from ticktape.plans import feed, ingest, reference_sql
+from ticktape.streaming import jobs, rollups
 
 UTC = dt.timezone.utc
 
@@ -249,7 +249,7 @@ def test_reports_from_archive(spark, request, which):
 def test_merge_late_ticks(spark, sf001):
     con = _duck_over_ticks(_model_ticks(sf001), os.path.join(sf001, "ticker.parquet"))
     _, want = duck_rows(con, reference_sql.load("vwap_mart"))
-    assert_same_rows(spark_rows(models.merge_late_ticks_into_mart_job(spark, sf001)), want)
+    assert_same_rows(spark_rows(rollups.merge_late_ticks_into_mart_job(spark, sf001)), want)
 
 
 def test_ingest_batch_equals_stream_and_is_incremental(spark, sf001, tmp_path):

@@ -17,11 +17,11 @@ from pyspark.sql import functions as F
 
 from ticktape.config import DEFAULT_AS_OF, FIVE_MINUTES, MINUTE, STAGED_COLUMNS, TICK_SCHEMA
 from ticktape.functions.time import floor_micros, floor_to, micros_literal
-from ticktape.operators.bars import bar_aggs, fill_aggregate, resum_aggs, with_vwap
+from ticktape.operators.bars import bar_aggs, fill_aggregate, with_vwap
 from ticktape.operators.decode import with_trade_date
 from ticktape.operators.spine import time_spine
 from ticktape.plans.candles import CANDLE_MINUTES, candles
-from ticktape.plans.common import as_of_micros, lazy_min_micros, lazy_range_micros
+from ticktape.plans.common import as_of_micros, lazy_min_micros
 from ticktape.plans.market import minute_bars, vwap_mart
 from ticktape.sources import storage
 from ticktape.sources.catalog import Catalog
@@ -206,75 +206,3 @@ def _mart_from_spine(ticks: DataFrame, spine: DataFrame, as_of_us: int) -> DataF
         F.col("minute") < micros_literal(hi)
     )
     return with_vwap(fill_aggregate(rows, buckets, ["minute"], bar_aggs()), ["minute"])
-
-
-# Merging late ticks into a stored mart -----------------------------------------------
-
-_MART_SCHEMA = ("minute timestamp, total_volume double, total_volume_price double, vwap double, num_trades long, "
-                "mart_date date")
-
-
-def mart_date(col: str = "minute"):
-    from ticktape.functions.time import utc_date
-
-    return utc_date(col)
-
-
-def store_mart(mart: DataFrame, root: str) -> str:
-    """Stores a mart partitioned by the UTC date of its buckets."""
-    mart = mart.withColumn("mart_date", mart_date())
-    mart.hint("rebalance", "mart_date").sortWithinPartitions("minute").write.mode("overwrite").partitionBy(
-        "mart_date").parquet(root)
-    return root
-
-
-def merge_ticks_into_mart(spark: SparkSession, root: str, new_ticks: DataFrame, as_of_us: int) -> DataFrame:
-    """Upserts new ticks (late ones included) into the mart stored at ``root``.
-
-    New ticks are summed per bucket and added to the stored sums of the
-    buckets they touch; vwap is derived again from the sums. Only the date
-    partitions holding touched buckets are rewritten (dynamic partition
-    overwrite), and rows of those dates that gain no tick are written back
-    unchanged. Zero rows extend the spine back to new ticks that predate the
-    stored mart, and on to ``as_of``. ``new_ticks`` must hold every tick that
-    the stored mart lacks. The affected rows are checkpointed before the
-    overwrite, because a job may not read the files it replaces.
-    """
-    storage.state_root(spark)
-    hi = floor_micros(as_of_us, MINUTE)
-    stored = spark.read.schema(_MART_SCHEMA).parquet(root)
-    delta = new_ticks.where(F.col("time") <= micros_literal(as_of_us)).select(
-        floor_to("time", FIVE_MINUTES).alias("minute"), "last_size", "price"
-    ).where(F.col("minute") < micros_literal(hi)).groupBy("minute").agg(*bar_aggs())
-    stored_lo, stored_hi = lazy_range_micros(stored, F.col("minute"), FIVE_MINUTES)
-    delta_lo = lazy_min_micros(delta, F.col("minute"))
-    before = time_spine(spark, delta_lo, F.coalesce(stored_lo, F.lit(hi)), FIVE_MINUTES, "minute")
-    after = time_spine(spark, stored_hi, F.lit(hi), FIVE_MINUTES, "minute")
-    extension = before.unionByName(after)
-    touched = delta.select(mart_date().alias("mart_date")).unionByName(
-        extension.select(mart_date().alias("mart_date"))).distinct()
-    base = stored.join(touched, "mart_date", "left_semi").select("minute", "total_volume", "total_volume_price",
-                                                                  "num_trades")
-    # Stored rows of touched dates, the new sums and zero rows of the extension
-    # are summed per bucket; every bucket of each part is kept.
-    parts = base.unionByName(delta).unionByName(extension, allowMissingColumns=True)
-    merged = with_vwap(parts.groupBy("minute").agg(*resum_aggs()), ["minute"])
-    merged = merged.withColumn("mart_date", mart_date()).checkpoint()
-    (merged.hint("rebalance", "mart_date").sortWithinPartitions("minute").write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("mart_date").parquet(root))
-    return spark.read.schema(_MART_SCHEMA).parquet(root).drop("mart_date")
-
-
-def merge_late_ticks_into_mart_job(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF,
-                                   mart_dir: str | None = None) -> DataFrame:
-    """Builds the stored mart from ``ticker``, then upserts the good ticks of
-    ``feed_frames`` into it."""
-    from ticktape.plans.feed import frame_ticks, frames_job_input
-
-    us = as_of_micros(as_of)
-    root = mart_dir or f"{storage.new_state_dir(spark, 'merge')}/vwap_5_minute"
-    ticks = read_ticks(spark, table_path(tables_dir, "ticker"), until_us=us)
-    store_mart(vwap_mart(ticks, us), root)
-    new_ticks = frame_ticks(frames_job_input(spark, tables_dir), us)
-    return merge_ticks_into_mart(spark, root, new_ticks, us)
-
