@@ -16,7 +16,7 @@ import pandas as pd
 from ticktape.llm.language_id import LanguageModel, identify_languages
 from ticktape.llm.personal_data import find_personal_data
 from ticktape.llm.pitman_yor import pair_predictions, sample_restaurants, seat
-from ticktape.llm.text_scores import count_pairs, fit_pairs, fit_spelling, fit_words, score_documents, score_documents_job
+from ticktape.llm.text_scores import fit, fit_pairs, fit_spelling, score_documents, score_documents_job
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -93,11 +93,42 @@ def test_spelling_and_words_are_probabilities(spark):
     docs = corpus.table(spark, [(i, "aa ab " * (i % 5) + "b" * (i % 7), "a") for i in range(60)])
     letters = [chr(c) for c in range(33, 127)]
     others = corpus.table(spark, [(1, " ".join([*letters, *(a + b for a in "ab" for b in letters)]), "a")])
-    pairs = count_pairs(others, docs)
-    words = fit_words(pairs)
-    assert 0.8 < (10 ** words.toPandas()["value"]).sum() <= 1 + 1e-9
-    after_b = fit_pairs(pairs.where(f"ending = {ord('b')}"), words).toPandas()["value"]
-    assert 0 < (10 ** after_b).sum() <= 1 + 1e-9
+    words, pairs, discount, _ = fit(others, docs)
+    table = words.toPandas().set_index("key")
+    alike = 10 ** table["value"]
+    assert 0.8 < alike.sum() <= 1 + 1e-9
+    after = fit_pairs(pairs, words, discount).toPandas().groupby("before")
+    assert len(after) > 6
+    for before, seen in after:
+        own, left = table.loc[before], alike.drop(seen["word"]).sum()
+        left *= (1 + discount * own["opened"]) / (1 + own["n"])
+        assert 0.8 < (10 ** seen["value"]).sum() + left <= 1 + 1e-9
+
+
+def test_the_whole_word_before_counts(spark):
+    """Words before that end alike still tell different words after them; the sentences are made up."""
+    texts = ["the pea boils", "the sea rises"] * 30
+    asked = ["the pea boils", "the pea rises", "the sea rises", "the sea boils"]
+    got = score_documents(corpus.table(spark, [(i, t, "a") for i, t in enumerate(asked)]), corpus.table(spark, [(i, t, "a") for i, t in enumerate(texts)]))
+    score = {asked[r["doc_id"]]: r["score"] for r in got.collect()}
+    assert score["the pea boils"] > score["the pea rises"] + 1 and score["the sea rises"] > score["the sea boils"] + 1
+
+
+def test_scores_do_not_depend_on_what_is_shared(spark):
+    """Frequent words and pairs reach the tasks, the others are joined: with the same scores, also of texts learnt from."""
+    rng = random.Random(8)
+    docs = corpus.table(spark, [(i, corpus.sentence(rng, 40, "abc"), "a") for i in range(50)] + [(90, None, "a"), (91, "", "a")])
+    training = docs["doc_id"] % 4 > 0
+    few, all_of_them = ({r["doc_id"]: r for r in score_documents(docs, training, **limit).collect()} for limit in ({"max_words": 9, "max_pairs": 5}, {}))
+    assert few.keys() == all_of_them.keys()
+    for i, r in all_of_them.items():
+        assert few[i]["n_known"] == r["n_known"]
+        assert math.isclose(few[i]["base_score"], r["base_score"], rel_tol=1e-9) and math.isclose(few[i]["score"], r["score"], rel_tol=1e-9)
+
+
+def test_texts_without_words_are_an_end_alone(spark):
+    empty = corpus.table(spark, [(1, None, "a"), (2, "", "a")])
+    assert [r["n_tokens"] for r in score_documents(empty, empty).collect()] == [1, 1]
 
 
 def test_held_out_texts_are_likelier_than_by_word_counts(spark):
