@@ -16,7 +16,7 @@ import pandas as pd
 from ticktape.llm.language_id import LanguageModel, identify_languages
 from ticktape.llm.personal_data import find_personal_data
 from ticktape.llm.pitman_yor import pair_predictions, sample_restaurants, seat
-from ticktape.llm.text_scores import fit, fit_pairs, fit_spelling, score_documents, score_documents_job
+from ticktape.llm.text_scores import count_pairs, count_words, fit, fit_pairs, fit_spelling, number_words, score_documents, score_documents_job
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -126,6 +126,31 @@ def test_scores_do_not_depend_on_what_is_shared(spark):
         assert math.isclose(few[i]["base_score"], r["base_score"], rel_tol=1e-9) and math.isclose(few[i]["score"], r["score"], rel_tol=1e-9)
 
 
+def test_repeated_pairs_are_counted(spark):
+    rng = random.Random(9)
+    rows = [(i, corpus.sentence(rng, 50, "ab"), "a") for i in range(40)] + [(90, None, "a"), (91, "once only", "a")]
+    docs = corpus.table(spark, rows)
+    learnt = docs["doc_id"] % 3 > 0
+    words, frequent = number_words(count_words(docs, learnt), 20)
+    spelling = {r["key"]: r["spelling"].strip(" ") for r in words.collect()}
+    got = {(spelling[r["before"]], spelling[r["word"]]): (r["n"], r["uses"]) for r in count_pairs(docs, learnt, frequent).collect()}
+    want = {}
+    for i, text, _ in rows:
+        tokens = ["\n", *WORD.findall((text or "").lower()), "\n"]
+        for pair in zip(tokens, tokens[1:]):
+            n, uses = want.get(pair, (0, 0))
+            want[pair] = n + (i % 3 > 0), uses + 1
+    assert got == {pair: counts for pair, counts in want.items() if counts[1] > 1}
+
+
+def test_only_tables_that_the_scores_read_stay(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("ticktape.sources.storage.state_root", lambda _: str(tmp_path))
+    docs = corpus.table(spark, [(i, "to be or not to be " * i, "a") for i in range(9)])
+    scores = score_documents(docs, docs)
+    assert sorted(folder.name.rpartition("-")[0] for folder in (tmp_path / "ticktape").iterdir()) == ["pairs", "text-scores", "words"]
+    assert scores.count() == 9
+
+
 def test_texts_without_words_are_an_end_alone(spark):
     empty = corpus.table(spark, [(1, None, "a"), (2, "", "a")])
     assert [r["n_tokens"] for r in score_documents(empty, empty).collect()] == [1, 1]
